@@ -81,9 +81,13 @@ def blocks_by_source(report: DataFrame) -> DataFrame:
     )
 
 
-def approx_hashes_by_source(report: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_hashes_by_source(report: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct hashes per product: fixed-size state per
-    group, merged map-side, however many events a product has."""
+    group, merged map-side, however many events a product has.
+
+    ``rsd=0.01`` keeps three standard errors within 3%, inside a 5% bound, with
+    16k registers per group; small counts fall in the exact-ish linear-counting range.
+    """
     return report.groupBy("source").agg(F.approx_count_distinct("file_hash", rsd).alias("approx_hashes"))
 
 
@@ -272,9 +276,7 @@ def hash_scores_job(spark, root):
 
 def malicious_blocks_job(spark, root):
     """Block events whose hash is flagged by at least one engine."""
-    tables = OpsTables(spark, root)
-    return malicious_blocks(blocked_files_report_job(spark, root), hash_scores_job(spark, root)) \
-        if tables else None
+    return malicious_blocks(blocked_files_report_job(spark, root), hash_scores_job(spark, root))
 
 
 def flagged_urls_job(spark, root):

@@ -190,27 +190,28 @@ def exception_scope(tickets: DataFrame, team: DataFrame, excluded: DataFrame, nu
 # Links, texts and feedback
 
 
-def change_links(items: DataFrame, ticket_ids: DataFrame, list_id: str) -> DataFrame:
-    """Current items of one change list that name a known ticket.
+def change_list_items(items: DataFrame, list_id: str) -> DataFrame:
+    """Current items of one change list that carry a ticket reference, as links.
 
     The float ticket reference is truncated toward zero to a bigint id.
     """
-    return (
-        items.where(
-            (F.col("list_id") == F.lit(list_id))
-            & (F.col("is_current") == F.lit(1))
-            & F.col("ticket_ref").isNotNull()
-        )
-        .select(
-            F.col("ticket_ref").try_cast("long").alias("ticket_id"),
-            F.col("item_id").alias("change_id"),
-            F.col("status").alias("change_status"),
-            "modified_at",
-        )
-        .join(ticket_ids.select("ticket_id"), "ticket_id", "left_semi")
+    return items.where(
+        (F.col("list_id") == F.lit(list_id))
+        & (F.col("is_current") == F.lit(1))
+        & F.col("ticket_ref").isNotNull()
+    ).select(
+        F.col("ticket_ref").try_cast("long").alias("ticket_id"),
+        F.col("item_id").alias("change_id"),
+        F.col("status").alias("change_status"),
+        "modified_at",
     )
 
 
+def change_links(items: DataFrame, ticket_ids: DataFrame, list_id: str) -> DataFrame:
+    """Current items of one change list that name a known ticket (the stored link table)."""
+    return change_list_items(items, list_id).join(ticket_ids.select("ticket_id"), "ticket_id", "left_semi")
+
+
 def change_links_first_day(links: DataFrame) -> DataFrame:
     """Links an append-only daily load keeps: per ticket, those modified on its first day.
 
@@ -415,6 +416,13 @@ class TicketInputs:
     def links_for(self, tickets: DataFrame) -> DataFrame:
         return change_links(self.tables.change_items, tickets, self.site.change_list_id)
 
+    @property
+    def report_links(self) -> DataFrame:
+        """Links as reports use them. Reports left-join links to tickets of the stored
+        table, so the known-ticket filter of the stored link table is implied and the
+        ticket table is not read a second time for it."""
+        return change_list_items(self.tables.change_items, self.site.change_list_id).drop("modified_at")
+
     @property
     def links(self) -> DataFrame:
         return self.links_for(self.tickets).drop("modified_at")
@@ -484,7 +492,7 @@ def exception_scope_job(spark, root, site: Site = DEFAULT_SITE):
 def ticket_details_job(spark, root):
     """Every stored ticket joined to links, cached texts and feedback."""
     inp = _inputs(spark, root)
-    return ticket_details(inp.tickets, inp.links, inp.descriptions, inp.resolutions, inp.feedback).select(
+    return ticket_details(inp.tickets, inp.report_links, inp.descriptions, inp.resolutions, inp.feedback).select(
         *DETAIL_COLUMNS
     )
 
@@ -494,7 +502,7 @@ def report_exceptions_job(spark, root, site: Site = DEFAULT_SITE):
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
     scope = exception_scope(tickets, inp.team, inp.excluded, "sql")
-    details = ticket_details(scope, inp.links_for(tickets), inp.descriptions, inp.resolutions, inp.feedback)
+    details = ticket_details(scope, inp.report_links, inp.descriptions, inp.resolutions, inp.feedback)
     return highest_id_first(details.select(*DETAIL_COLUMNS))
 
 
@@ -503,7 +511,7 @@ def report_team_job(spark, root, site: Site = DEFAULT_SITE):
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
     scope = team_scope(tickets, inp.team, site.team_group)
-    details = ticket_details(scope, inp.links_for(tickets), inp.descriptions, inp.resolutions, inp.feedback)
+    details = ticket_details(scope, inp.report_links, inp.descriptions, inp.resolutions, inp.feedback)
     return highest_id_first(details.select(*TEAM_REPORT_COLUMNS))
 
 
@@ -512,7 +520,7 @@ def report_ticket_file_team_job(spark, root, site: Site = DEFAULT_SITE):
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
     scope = team_scope(tickets, inp.team, site.team_group)
-    out = ticket_file(scope, inp.first_texts, inp.links_for(tickets), "N/A")
+    out = ticket_file(scope, inp.first_texts, inp.report_links, "N/A")
     return highest_id_first(out.select(*TICKET_FILE_COLUMNS))
 
 
@@ -521,7 +529,7 @@ def report_ticket_file_exceptions_job(spark, root, site: Site = DEFAULT_SITE):
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
     scope = exception_scope(tickets, inp.team, inp.excluded, "keep")
-    out = ticket_file(scope, inp.first_texts, inp.links_for(tickets), "N/A")
+    out = ticket_file(scope, inp.first_texts, inp.report_links, "N/A")
     return highest_id_first(out.select(*TICKET_FILE_COLUMNS))
 
 
@@ -529,7 +537,7 @@ def report_handoff_job(spark, root, site: Site = DEFAULT_SITE):
     """Hand-off extract of the group's incidents, highest ticket id first."""
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
-    out = handoff_report(tickets, inp.first_texts, inp.links_for(tickets), site.team_group,
+    out = handoff_report(tickets, inp.first_texts, inp.report_links, site.team_group,
                          site.handoff_ticket_type)
     return highest_id_first(out)
 
@@ -538,7 +546,7 @@ def handoff_lines_job(spark, root, site: Site = DEFAULT_SITE):
     """The hand-off report rendered as numbered '~'-separated lines with a header."""
     inp = _inputs(spark, root, site)
     tickets = inp.tickets
-    report = handoff_report(tickets, inp.first_texts, inp.links_for(tickets), site.team_group,
+    report = handoff_report(tickets, inp.first_texts, inp.report_links, site.team_group,
                             site.handoff_ticket_type)
     return delimited_lines(report, ["ticket_id"], descending=True)
 
