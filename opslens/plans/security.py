@@ -97,6 +97,17 @@ def export_dates(report: DataFrame) -> DataFrame:
     return report.withColumn("run_date", F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")))
 
 
+def publish_blocked_files(report: DataFrame, root: str) -> None:
+    """Write the report as one partition per export date; a rerun replaces only the
+    dates it carries (dynamic partition overwrite)."""
+    (
+        export_dates(report).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_date")
+        .parquet(root)
+    )
+
+
 # ---------------------------------------------------------------------------
 # Hash reputation
 

@@ -29,6 +29,7 @@ from opslens.schemas import (
     TICKET_REQUIRED_WIDTH,
     TICKET_TIMESTAMP_FIELDS,
 )
+from opslens.sources.files import sink_text_lines
 from opslens.sources.tables import OpsTables
 
 CLOSED_STATUSES = ("Resolved", "Closed")
@@ -551,6 +552,11 @@ def handoff_lines_job(spark, root, site: Site = DEFAULT_SITE):
     return delimited_lines(report, ["ticket_id"], descending=True)
 
 
+def write_handoff_file(spark, root, out_path: str, site: Site = DEFAULT_SITE) -> None:
+    """Write the hand-off report as a '~'-separated text file with a header line."""
+    sink_text_lines(handoff_lines_job(spark, root, site), out_path)
+
+
 def change_links_full_job(spark, root):
     """The link table rebuilt from the current change-list items."""
     return _inputs(spark, root).links

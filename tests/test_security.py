@@ -99,3 +99,14 @@ def test_attribution_is_case_sensitive_and_last_line_wins(spark):
     )
     sources = {r.file_name: r.source for r in sc.file_source_map(lines).collect()}
     assert sources == {"app.exe": "B", "APP.EXE": "C"}
+
+
+def test_publish_one_partition_per_export_date(spark, tmp_path):
+    report = spark.createDataFrame(
+        [("blocks_20260102.csv", 2, "A"), ("blocks_20260102.csv", 3, "B"), ("blocks_20260103.csv", 2, "C")],
+        "export_file string, line_no int, source string",
+    )
+    sc.publish_blocked_files(report, str(tmp_path / "pub"))
+    sc.publish_blocked_files(report.where("line_no = 3"), str(tmp_path / "pub"))
+    got = sorted((r.source, str(r.run_date)) for r in spark.read.parquet(str(tmp_path / "pub")).collect())
+    assert got == [("B", "2026-01-02"), ("C", "2026-01-03")]
