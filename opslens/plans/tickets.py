@@ -557,6 +557,43 @@ def write_handoff_file(spark, root, out_path: str, site: Site = DEFAULT_SITE) ->
     sink_text_lines(handoff_lines_job(spark, root, site), out_path)
 
 
+def duplicate_ticket_ids(export: DataFrame) -> DataFrame:
+    """Ticket ids appearing on more than one valid line of the same export file.
+
+    A file delivered twice repeats (source_file, line_no) and is not a duplicate.
+    Counted with a partially aggregated group-by, so a repeated id never gathers
+    its lines in one task.
+    """
+    landed = land_ticket_exports(export).select("source_file", "ticket_id")
+    return landed.groupBy("source_file", "ticket_id").agg(F.count(F.lit(1)).alias("copies")).where(
+        F.col("copies") > F.lit(1)
+    )
+
+
+def completion_by_priority(tickets_table: DataFrame) -> DataFrame:
+    """Per priority, resolved or closed tickets with known times and their whole
+    completion hours: count, minimum, maximum and mean."""
+    done = completion_table(tickets_table.select("ticket_id", "status", "created_time", "resolved_on")).where(
+        F.col("completion_hours").isNotNull()
+    ).join(tickets_table.select("ticket_id", "priority"), "ticket_id")
+    return done.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.min("completion_hours").alias("min_hours"),
+        F.max("completion_hours").alias("max_hours"),
+        F.avg("completion_hours").alias("mean_hours"),
+    )
+
+
+def duplicate_ticket_ids_job(spark, root):
+    """Ticket ids repeated within one export file."""
+    return duplicate_ticket_ids(OpsTables(spark, root).ticket_export)
+
+
+def completion_by_priority_job(spark, root):
+    """Completion-time summary per priority over the stored ticket table."""
+    return completion_by_priority(_inputs(spark, root).tickets)
+
+
 def change_links_full_job(spark, root):
     """The link table rebuilt from the current change-list items."""
     return _inputs(spark, root).links

@@ -243,3 +243,16 @@ FROM t s
 
 TICKET_WAREHOUSE_FULL_SYNC_SQL = CURRENT_TICKETS_SQL
 TICKET_WAREHOUSE_INCREMENTAL_SYNC_SQL = FIRST_LANDED_TICKETS_SQL
+
+DUPLICATE_TICKET_IDS_SQL = f"""
+SELECT source_file, ticket_id, count(*) AS copies FROM ({LANDED_TICKETS_SQL})
+GROUP BY source_file, ticket_id HAVING count(*) > 1
+"""
+
+COMPLETION_BY_PRIORITY_SQL = f"""WITH {_BASE},
+hours AS (
+  SELECT priority, {_HOURS} AS h FROM t s
+  WHERE {_CLOSED} AND s.created_time IS NOT NULL AND s.resolved_on IS NOT NULL)
+SELECT priority, count(*) AS tickets, min(h) AS min_hours, max(h) AS max_hours, avg(h) AS mean_hours
+FROM hours GROUP BY priority
+"""

@@ -31,6 +31,8 @@ CASES = {
     "first_cached_text": (tk.first_cached_text_job, sql.FIRST_CACHED_TEXT_SQL, None),
     "resolution_if_closed": (tk.resolution_if_closed_job, sql.RESOLUTION_IF_CLOSED_SQL, None),
     "completion_hours": (tk.completion_hours_job, sql.COMPLETION_HOURS_SQL, None),
+    "duplicate_ticket_ids": (tk.duplicate_ticket_ids_job, sql.DUPLICATE_TICKET_IDS_SQL, None),
+    "completion_by_priority": (tk.completion_by_priority_job, sql.COMPLETION_BY_PRIORITY_SQL, None),
 }
 
 
