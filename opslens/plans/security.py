@@ -94,7 +94,7 @@ def approx_hashes_by_source(report: DataFrame, rsd: float = 0.01) -> DataFrame:
 def export_dates(report: DataFrame) -> DataFrame:
     """The report with the export date taken from the file name (yyyyMMdd)."""
     digits = F.regexp_extract("export_file", r"([0-9]{8})", 1)
-    return report.withColumn("run_date", F.try_to_date(F.nullif(digits, F.lit("")), F.lit("yyyyMMdd")))
+    return report.withColumn("run_date", F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd"))
 
 
 def publish_blocked_files(report: DataFrame, root: str) -> None:
