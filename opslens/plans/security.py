@@ -16,6 +16,7 @@ from opslens.config import DEFAULT_SITE, Site
 from opslens.functions.cleaning import as_timestamp, blank_to_null
 from opslens.functions.text import marked_blocks, percent_encode, split_tokens
 from opslens.operators.keyed import pick_per_key
+from opslens.operators.lookup import fetch_missing
 from opslens.schemas import BLOCK_FIELDS, BLOCK_REQUIRED_WIDTH
 from opslens.sources.tables import OpsTables
 
@@ -237,6 +238,43 @@ def mail_verdicts(flagged: DataFrame, triaged: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Live lookups
+
+
+def score_new_hashes(blocks: DataFrame, stored: DataFrame, fetch, max_attempts: int = 3,
+                     partitions: int = 8) -> DataFrame:
+    """The score table after looking up every blocked hash it lacks.
+
+    Only distinct unscored hashes reach ``fetch`` (executor-side, bounded retries and
+    concurrency). Answers parse as on the reputation page; "not found" is stored like
+    a score, failed or unreadable answers are not, so they are tried on the next run.
+    Store the result before reading it again: every action would repeat the lookups.
+    """
+    todo = blocked_hashes(blocks).join(stored.select("file_hash"), "file_hash", "left_anti")
+    answers = fetch_missing(todo, fetch, max_attempts, partitions)
+    pages = answers.select(
+        F.lit(0).cast("long").alias("fetch_id"), F.lit("hash").alias("kind"), "lookup_key",
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"), "http_status", "body",
+    ).where(F.col("http_status") == F.lit(200))
+    new = detection_ratios(pages).where("cacheable").select("file_hash", "positives", "total")
+    return stored.select("file_hash", "positives", "total").unionByName(new)
+
+
+def triage_urls_live(mails: DataFrame, fetch, prefix: str, max_attempts: int = 1, partitions: int = 8,
+                     ) -> DataFrame:
+    """``(url, verdict)`` for every distinct flagged URL, looked up once each.
+
+    ``fetch(request_url) -> (status, body)`` calls the reputation service; the
+    verdict follows the status code.
+    """
+    requests = url_requests(distinct_urls(flagged_urls(mails)), prefix)
+    answers = fetch_missing(requests.select("request_url"), fetch, max_attempts, partitions)
+    return requests.join(answers, requests.request_url == answers.lookup_key, "left").select(
+        "url", verdict_of(F.col("http_status")).alias("verdict")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 

@@ -93,6 +93,23 @@ def contains_all(terms: dict[str, str]) -> Column:
     return test
 
 
+# Text columns the storage page shows upper-cased.
+DISPLAY_UPPER = ("vm", "disk", "purpose", "tier", "owner", "os")
+
+
+def display_layout(report: DataFrame) -> DataFrame:
+    """The report as the page shows it: NULL as empty text, the six text columns
+    upper-cased, numbers unchanged. Applied after filtering, which compares the
+    stored case."""
+    cols = []
+    for name, dtype in report.dtypes:
+        c = F.col(name)
+        if dtype == "string":
+            c = F.coalesce(F.upper(c) if name in DISPLAY_UPPER else c, F.lit(""))
+        cols.append(c.alias(name))
+    return report.select(*cols)
+
+
 def fullest_first(df: DataFrame) -> DataFrame:
     """Free % ascending (unknown last), then lower-case VM name, then disk."""
     return df.orderBy(F.col("free_pct").asc_nulls_last(), F.lower(F.col("vm")).asc(), F.col("disk").asc())

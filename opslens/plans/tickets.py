@@ -65,9 +65,15 @@ def rejection_reason() -> Column:
     return F.when(~is_digits("ticket_id"), F.lit("bad_id")).when(any_missing, F.lit("short"))
 
 
-def typed_field(name: str) -> Column:
-    """One export field cleaned (blank spellings to NULL) and typed."""
+def typed_field(name: str, strip_apostrophes: bool = False) -> Column:
+    """One export field cleaned (blank spellings to NULL) and typed.
+
+    Apostrophes are kept unless ``strip_apostrophes`` asks for the legacy loader's
+    behaviour of deleting them from text fields.
+    """
     value = blank_to_null(name)
+    if strip_apostrophes and name not in TICKET_INT_FIELDS + TICKET_TIMESTAMP_FIELDS + ("ticket_id",):
+        value = F.replace(value, F.lit("'"), F.lit(""))
     if name == "ticket_id":
         return digits_to_long(value).alias(name)
     if name in TICKET_INT_FIELDS:
@@ -77,8 +83,16 @@ def typed_field(name: str) -> Column:
     return value.alias(name)
 
 
-def typed_fields() -> list[Column]:
-    return [typed_field(f) for f in TICKET_FIELDS]
+def typed_fields(strip_apostrophes: bool = False) -> list[Column]:
+    return [typed_field(f, strip_apostrophes) for f in TICKET_FIELDS]
+
+
+def union_exports(*exports: DataFrame) -> DataFrame:
+    """Concatenate landed export tables (incidents, service requests), keeping copies."""
+    out = exports[0]
+    for more in exports[1:]:
+        out = out.unionByName(more)
+    return out
 
 
 def distinct_lines(export: DataFrame) -> DataFrame:

@@ -110,3 +110,28 @@ def test_publish_one_partition_per_export_date(spark, tmp_path):
     sc.publish_blocked_files(report.where("line_no = 3"), str(tmp_path / "pub"))
     got = sorted((r.source, str(r.run_date)) for r in spark.read.parquet(str(tmp_path / "pub")).collect())
     assert got == [("B", "2026-01-02"), ("C", "2026-01-03")]
+
+
+def test_live_scoring_fetches_only_unscored_hashes(spark):
+    calls = []
+
+    def fake_fetch(key):
+        # Stand-in for the reputation service, made up for the test.
+        calls.append(key)
+        pages = {"h2": (200, "<td>Detection ratio:</td><td> 2 / 60 </td>"),
+                 "h3": (200, "This sample has not been seen before."), "h4": (500, None)}
+        return pages[key]
+
+    blocks = spark.createDataFrame([("h1",), ("h2",), ("h2",), ("h3",), ("h4",), (None,)], "file_hash string")
+    stored = spark.createDataFrame([("h1", 0, 50)], "file_hash string, positives int, total int")
+    got = {r.file_hash: (r.positives, r.total) for r in sc.score_new_hashes(blocks, stored, fake_fetch, 2, 2).collect()}
+    assert got == {"h1": (0, 50), "h2": (2, 60), "h3": (None, None)}
+
+
+def test_live_url_triage(spark):
+    mails = spark.createDataFrame(
+        [(1, "== SUSPECT LINKS == http://a.example http://b.example == END LINKS =="),
+         (2, "== SUSPECT LINKS == http://a.example == END LINKS ==")], "message_id long, body string")
+    statuses = {"p=http%3A%2F%2Fa.example": 200, "p=http%3A%2F%2Fb.example": 204}
+    got = {r.url: r.verdict for r in sc.triage_urls_live(mails, lambda k: (statuses[k], None), "p=").collect()}
+    assert got == {"http://a.example": "Malicious", "http://b.example": "Good"}

@@ -87,3 +87,9 @@ def test_latest_snapshot_pushes_to_scan(spark, root):
     plan = st.storage_report_job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan or "FileScan" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_display_layout_upper_cases_and_blanks(spark):
+    parts = _parts(spark, [("app1", "c:\\", "100", "1", "5", "prod", None)])
+    (row,) = st.display_layout(st.storage_report(parts, "all")).collect()
+    assert (row.vm, row.disk, row.tier, row.owner, row.free_pct) == ("APP1", "C:\\", "PROD", "", 5.0)
