@@ -88,39 +88,41 @@ def idle_sessions(hits: DataFrame, gap_seconds: int = 600, bucket_seconds: int =
                   key: str = "principal", ts: str = "ts", tie: str = "hit_id") -> DataFrame:
     """Sessions per ``key``: a new one starts after a gap strictly over ``gap_seconds``.
 
-    Times are truncated to whole seconds. Windows are partitioned by ``(key, bucket)``
-    (fixed time buckets), not by ``key`` alone: the last time of the previous
-    non-empty bucket and the number of sessions started in earlier buckets come from
-    a small per-bucket table, so a principal that holds a large share of all hits
-    still spreads over many tasks. Sessions spanning buckets are merged by the final
-    group-by, which combines partial results map-side.
+    Times are truncated to whole seconds; rows repeating a ``tie`` value (copies of
+    one hit) count once. The hits are read and shuffled once, by ``(key, time
+    bucket)``, so a principal holding a large share of all hits still spreads over
+    many tasks. Within a bucket a window cuts the hits into segments at gaps over the
+    limit; segments (at most one per session and bucket, far fewer than hits) are
+    then chained across buckets per key and merged into sessions.
     """
     secs = F.unix_seconds(F.col(ts).cast("timestamp"))
     rows = hits.select(F.col(key).alias("_k"), F.col(tie).alias("_tie"), secs.alias("_s")).withColumn(
         "_b", F.floor(F.col("_s") / F.lit(bucket_seconds))
     )
-    per_bucket = Window.partitionBy("_k").orderBy("_b")
-    buckets = rows.groupBy("_k", "_b").agg(F.max("_s").alias("_last"))
-    buckets = buckets.withColumn("_prev_last", F.lag("_last").over(per_bucket))
-
     in_bucket = Window.partitionBy("_k", "_b").orderBy("_s", "_tie")
-    prev = F.coalesce(F.lag("_s").over(in_bucket), F.col("_prev_last"))
-    starts = rows.join(buckets.select("_k", "_b", "_prev_last"), ["_k", "_b"]).withColumn(
-        "_start", F.when(prev.isNull() | ((F.col("_s") - prev) > F.lit(gap_seconds)), 1).otherwise(0)
+    prev_s = F.lag("_s").over(in_bucket)
+    copy = F.coalesce(F.lag("_tie").over(in_bucket) == F.col("_tie"), F.lit(False))
+    cut = F.when(prev_s.isNull() | ((F.col("_s") - prev_s) > F.lit(gap_seconds)), 1).otherwise(0)
+    marked = rows.withColumn("_copy", copy).withColumn("_cut", cut).withColumn(
+        "_seg", F.sum("_cut").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    segments = marked.groupBy("_k", "_b", "_seg").agg(
+        F.min("_s").alias("_first"), F.max("_s").alias("_last"),
+        F.sum(F.when(F.col("_copy"), 0).otherwise(1)).alias("_n"),
+    )
+    per_key = Window.partitionBy("_k").orderBy("_first", "_b", "_seg")
+    prev_last = F.lag("_last").over(per_key)
+    starts = F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_seconds)), 1).otherwise(0)
+    chained = segments.withColumn("_start", starts).withColumn(
+        "_session", F.sum("_start").over(per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    counts = starts.groupBy("_k", "_b").agg(F.sum("_start").alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(per_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_k", "_b", "_off")
-    running = F.sum("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = starts.join(offsets, ["_k", "_b"]).withColumn("_session", F.col("_off") + running)
-    return numbered.groupBy("_k", "_session").agg(
-        F.min("_s").alias("_first"), F.max("_s").alias("_last"), F.count(F.lit(1)).alias("hits")
+    return chained.groupBy("_k", "_session").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_n").alias("hits")
     ).select(
         F.col("_k").alias(key),
         F.timestamp_seconds("_first").alias("session_start"),
         F.timestamp_seconds("_last").alias("session_end"),
-        "hits",
+        F.col("hits").cast("long").alias("hits"),
     )
 
 
@@ -157,5 +159,5 @@ def account_removal_audit_job(spark, root, site: Site = DEFAULT_SITE):
 
 
 def portal_idle_sessions_job(spark, root, site: Site = DEFAULT_SITE):
-    """Idle-timeout sessions of the portal access log."""
-    return idle_sessions(distinct_hits(OpsTables(spark, root).portal_hits), site.idle_gap_seconds)
+    """Idle-timeout sessions of the portal access log (copies of a hit count once)."""
+    return idle_sessions(OpsTables(spark, root).portal_hits, site.idle_gap_seconds)

@@ -60,51 +60,57 @@ def _resolution_rows(cache: DataFrame) -> DataFrame:
     )
 
 
-def _needs_fetch(scope: DataFrame, cache_rows: DataFrame) -> DataFrame:
-    """Resolved in-scope tickets with no cache row, or one cached for another time."""
-    resolved = scope.where(F.col("resolved_on").isNotNull())
-    uncached = resolved.join(cache_rows.select("ticket_id"), "ticket_id", "left_anti")
-    other = cache_rows.select(F.col("ticket_id").alias("_cid"), "_cached_on")
-    restamped = resolved.join(
-        other,
-        (F.col("ticket_id") == F.col("_cid"))
-        & F.col("_cached_on").isNotNull()
-        & (F.col("_cached_on") != F.col("resolved_on")),
-        "left_semi",
+def resolution_status(scope: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per in-scope ticket: its resolution time, whether its cached resolution is
+    stale and whether it needs a lookup.
+
+    Stale: unresolved, resolved but uncached, or cached for another resolution time
+    (a cache row stamped NULL is never stale). Needs a lookup: stale and resolved,
+    since a stale ticket's rows are all evicted. One left join of the scope to the
+    cache rows and one group-by per ticket, which every cache step then shares.
+    """
+    rows = _resolution_rows(cache).select("ticket_id", "_cached_on", F.lit(1).alias("_row"))
+    joined = scope.select("ticket_id", "resolved_on").join(rows, "ticket_id", "left")
+    restamped = F.coalesce(F.col("_cached_on").isNotNull() & (F.col("_cached_on") != F.col("resolved_on")),
+                           F.lit(False))
+    # Every flag is an aggregate, so filters on them stay above the group-by and the
+    # consumers of this status share one plan below it.
+    per_ticket = joined.groupBy("ticket_id").agg(
+        F.max("resolved_on").alias("resolved_on"),
+        F.bool_or(F.col("resolved_on").isNotNull()).alias("_resolved"),
+        F.count("_row").alias("_rows"),
+        F.bool_or(restamped).alias("_restamped"),
+    )
+    needs_fetch = F.col("_resolved") & ((F.col("_rows") == F.lit(0)) | F.col("_restamped"))
+    return per_ticket.select(
+        "ticket_id", "resolved_on", (~F.col("_resolved") | needs_fetch).alias("stale"),
+        needs_fetch.alias("needs_fetch"),
     )
-    return uncached.unionByName(restamped)
 
 
 def stale_resolution_keys(scope: DataFrame, cache: DataFrame) -> DataFrame:
-    """In-scope tickets whose cached resolution must be evicted or fetched.
-
-    Unresolved tickets, resolved ones with no cache row, and those cached for another
-    resolution time. A cache row stamped NULL is never stale. The three parts are
-    disjoint, so their union holds each ticket once.
-    """
-    scope = scope.select("ticket_id", "resolved_on")
-    unresolved = scope.where(F.col("resolved_on").isNull())
-    return unresolved.unionByName(_needs_fetch(scope, _resolution_rows(cache))).select("ticket_id")
+    """In-scope tickets whose cached resolution must be evicted or fetched."""
+    return resolution_status(scope, cache).where("stale").select("ticket_id")
 
 
 def resolution_worklist(scope: DataFrame, cache: DataFrame) -> DataFrame:
     """Resolved in-scope tickets needing a lookup, with the resolution time to stamp."""
-    scope = scope.select("ticket_id", "resolved_on")
-    return _needs_fetch(scope, _resolution_rows(cache)).select("ticket_id", "resolved_on").distinct()
+    return resolution_status(scope, cache).where("needs_fetch").select("ticket_id", "resolved_on")
 
 
 def resolution_refresh(scope: DataFrame, cache: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Next resolution cache: evict stale tickets' rows, then fill from pages.
 
     Out-of-scope rows stay untouched; filled rows carry the ticket's resolution time.
+    Both branches read the same per-ticket status, so Spark computes it once and
+    reuses its shuffle.
     """
-    scope = scope.select("ticket_id", "resolved_on")
+    status = resolution_status(scope, cache)
     rows = _resolution_rows(cache).select("ticket_id", "resolution", F.col("_cached_on").alias("resolved_on"))
-    kept = rows.join(stale_resolution_keys(scope, cache), "ticket_id", "left_anti")
-    wanted = scope.where(F.col("resolved_on").isNotNull()).join(kept.select("ticket_id"), "ticket_id", "left_anti")
-    filled = wanted.join(resolutions.where(F.col("resolution").isNotNull()), "ticket_id", "inner").select(
-        "ticket_id", "resolution", "resolved_on"
-    )
+    kept = rows.join(status.where("stale").select("ticket_id"), "ticket_id", "left_anti")
+    filled = status.where("needs_fetch").select("ticket_id", "resolved_on").join(
+        resolutions.where(F.col("resolution").isNotNull()), "ticket_id", "inner"
+    ).select("ticket_id", "resolution", "resolved_on")
     return kept.unionByName(filled)
 
 
