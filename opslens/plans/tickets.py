@@ -142,7 +142,13 @@ def current_tickets(export: DataFrame) -> DataFrame:
         ["_ticket_id"],
         [F.col("exported_at").desc(), F.col("source_file").desc(), F.col("line_no").desc()],
     )
-    return picked.select(*typed_fields(), as_timestamp("exported_at").alias("exported_at"))
+    return picked.select(*_keyed_typed_fields(), as_timestamp("exported_at").alias("exported_at"))
+
+
+def _keyed_typed_fields() -> list[Column]:
+    """Typed fields with ``ticket_id`` taken from the picking key itself, so the table
+    keeps the key's hash partitioning and later joins on ticket_id reuse it."""
+    return [F.col("_ticket_id").alias("ticket_id")] + typed_fields()[1:]
 
 
 def first_landed_tickets(export: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def first_landed_tickets(export: DataFrame) -> DataFrame:
         ["_ticket_id"],
         [F.col("landed_at").asc(), F.col("source_file").asc(), F.col("line_no").asc()],
     )
-    return picked.select(*typed_fields(), as_timestamp("landed_at").alias("landed_at"))
+    return picked.select(*_keyed_typed_fields(), as_timestamp("landed_at").alias("landed_at"))
 
 
 # ---------------------------------------------------------------------------
