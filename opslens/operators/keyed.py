@@ -18,6 +18,17 @@ def pick_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     return df.withColumn("_pick", F.row_number().over(window)).where("_pick = 1").drop("_pick")
 
 
+def one_per_key(df: DataFrame, keys) -> DataFrame:
+    """Each key once, for tables whose rows with equal keys are copies.
+
+    Planned like :func:`pick_per_key` (a partial per-task limit before the shuffle,
+    so copies collapse map-side), which is cheaper than ``dropDuplicates`` over
+    wide string rows: no aggregation buffer per column.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return pick_per_key(df, keys, [F.col(keys[0]).asc()])
+
+
 def first_text_per_key(cache: DataFrame, keys=("kind", "ticket_id"), seq="seq", text="text") -> DataFrame:
     """The text of the earliest cache line (smallest ``seq``) per key."""
     return pick_per_key(cache, list(keys), [F.col(seq).asc()]).select(*keys, text)

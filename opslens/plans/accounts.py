@@ -126,11 +126,6 @@ def idle_sessions(hits: DataFrame, gap_seconds: int = 600, bucket_seconds: int =
     )
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once: rows repeating a hit_id are copies."""
-    return hits.dropDuplicates(["hit_id"])
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 

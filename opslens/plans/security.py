@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from opslens.config import DEFAULT_SITE, Site
 from opslens.functions.cleaning import as_timestamp, blank_to_null
 from opslens.functions.text import marked_blocks, percent_encode, split_tokens
-from opslens.operators.keyed import pick_per_key
+from opslens.operators.keyed import one_per_key, pick_per_key
 from opslens.operators.lookup import fetch_missing
 from opslens.schemas import BLOCK_FIELDS, BLOCK_REQUIRED_WIDTH
 from opslens.sources.tables import OpsTables
@@ -45,7 +45,7 @@ def land_block_exports(events: DataFrame) -> DataFrame:
     """Valid block lines: no header, first ten fields present, '' turned into NULL."""
     present = F.greatest(*[F.col(f).isNull() for f in BLOCK_FIELDS[:BLOCK_REQUIRED_WIDTH]]) == F.lit(False)
     return (
-        events.dropDuplicates(["export_file", "line_no"])
+        one_per_key(events, ["export_file", "line_no"])
         .where((F.col("line_no") != F.lit(1)) & present)
         .select("export_file", "line_no", *[blank_to_null(f, ("",)).alias(f) for f in BLOCK_FIELDS])
     )

@@ -22,7 +22,7 @@ from opslens.functions.cleaning import (
     strict_datetime,
     strict_int,
 )
-from opslens.operators.keyed import first_text_per_key, number_in_order, pick_per_key
+from opslens.operators.keyed import first_text_per_key, number_in_order, one_per_key, pick_per_key
 from opslens.schemas import (
     TICKET_FIELDS,
     TICKET_INT_FIELDS,
@@ -97,7 +97,7 @@ def union_exports(*exports: DataFrame) -> DataFrame:
 
 def distinct_lines(export: DataFrame) -> DataFrame:
     """Each landed line once: a file delivered twice repeats (source_file, line_no)."""
-    return export.dropDuplicates(["source_file", "line_no"])
+    return one_per_key(export, ["source_file", "line_no"])
 
 
 def land_ticket_exports(export: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def ticket_export_rejects(export: DataFrame) -> DataFrame:
     return (
         export.select("source_file", "line_no", rejection_reason().alias("reason"), "ticket_id")
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["source_file", "line_no"])
+        .transform(lambda df: one_per_key(df, ["source_file", "line_no"]))
     )
 
 
@@ -260,7 +260,7 @@ def feedback_from_reports(rows: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c) != F.lit(""), F.lit(False))
 
     return (
-        rows.dropDuplicates(["report_file", "row_no"])
+        one_per_key(rows, ["report_file", "row_no"])
         .where(is_digits("ticket_id") & (filled("satisfaction") | filled("comment")))
         .select(
             "report_file", "row_no",

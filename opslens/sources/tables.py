@@ -7,6 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.operators.keyed import one_per_key
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -77,8 +79,5 @@ class OpsTables:
 
     def list_file(self, file_name: str) -> DataFrame:
         """The lines of one list file as ``(line_no, line)``, copies counted once."""
-        return (
-            self.list_lines.where(F.col("file_name") == F.lit(file_name))
-            .select("line_no", "line")
-            .dropDuplicates(["line_no"])
-        )
+        lines = self.list_lines.where(F.col("file_name") == F.lit(file_name)).select("line_no", "line")
+        return one_per_key(lines, "line_no")
