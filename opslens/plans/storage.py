@@ -10,11 +10,12 @@ filter-project stage followed by the final sort.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.config import DEFAULT_SITE, Site
 from opslens.functions.cleaning import to_number
+from opslens.operators.keyed import pick_per_key
 from opslens.sources.tables import OpsTables
 
 # Columns of the storage report, in page order.
@@ -241,6 +242,40 @@ def snapshot_catalog(datasets: dict[str, DataFrame], ts: str = "snapshot_at") ->
     return out
 
 
+# ---------------------------------------------------------------------------
+# Trends across snapshots
+
+
+def disk_free_trend(parts: DataFrame) -> DataFrame:
+    """Per disk and snapshot, free % and its change since the disk's previous snapshot.
+
+    Copies of a disk row count once. The window is partitioned by (vm, disk), whose
+    rows are one per snapshot, so a partition grows with the number of snapshots,
+    not with the size of the inventory.
+    """
+    rows = pick_per_key(parts, ["vm", "disk", "snapshot_at"], [F.col("snapshot_at").asc()]).select(
+        "vm", "disk", "snapshot_at", "owner", to_number("free_pct").alias("free_pct")
+    )
+    previous = F.lag("free_pct").over(Window.partitionBy("vm", "disk").orderBy("snapshot_at"))
+    return rows.select(
+        "vm", "disk", F.col("snapshot_at").cast("timestamp").alias("snapshot_at"), "owner", "free_pct",
+        previous.alias("previous_free_pct"), (F.col("free_pct") - previous).alias("change_pct"),
+    )
+
+
+def health_warning_age(health: DataFrame) -> DataFrame:
+    """Per object and warning category: first and last snapshot it appears in, the
+    number of snapshots, and whether it is open in the latest snapshot."""
+    latest = health.select(F.max("snapshot_at")).scalar()
+    categorised = health.select("name", F.substring_index(F.col("message"), "!", 1).alias("category"), "snapshot_at")
+    return categorised.groupBy("name", "category").agg(
+        F.min("snapshot_at").cast("timestamp").alias("first_seen"),
+        F.max("snapshot_at").cast("timestamp").alias("last_seen"),
+        F.count_distinct("snapshot_at").alias("snapshots"),
+        (F.max("snapshot_at") == latest).alias("open_now"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of landed tables
 
@@ -300,6 +335,16 @@ def saved_filter_disks_job(spark, root, site: Site = DEFAULT_SITE, name: str = "
                               name, site.free_pct_threshold)
 
 
+def disk_free_trend_job(spark, root):
+    """Free-space trend of every disk across inventory snapshots."""
+    return disk_free_trend(OpsTables(spark, root).vm_partitions)
+
+
+def health_warning_age_job(spark, root):
+    """Age and state of every warning category per object."""
+    return health_warning_age(OpsTables(spark, root).vm_health)
+
+
 def health_report_job(spark, root, category: str = "Tools old"):
     """Latest warnings of one category, by object name."""
     return health_report(OpsTables(spark, root).vm_health, category)

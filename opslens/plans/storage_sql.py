@@ -98,3 +98,18 @@ UNION ALL
 SELECT 'vm_health', max(snapshot_at),
        (SELECT count(*) FROM vm_health WHERE snapshot_at = (SELECT max(snapshot_at) FROM vm_health))
 FROM vm_health"""
+
+DISK_FREE_TREND_SQL = """
+WITH rows AS (
+  SELECT DISTINCT ON (vm, disk, snapshot_at) vm, disk, snapshot_at, owner,
+         TRY_CAST(replace(free_pct, ',', '') AS DOUBLE) AS free_pct
+  FROM vm_partitions)
+SELECT vm, disk, snapshot_at, owner, free_pct,
+       lag(free_pct) OVER w AS previous_free_pct, free_pct - lag(free_pct) OVER w AS change_pct
+FROM rows WINDOW w AS (PARTITION BY vm, disk ORDER BY snapshot_at)"""
+
+HEALTH_WARNING_AGE_SQL = """
+SELECT name, split_part(message, '!', 1) AS category, min(snapshot_at) AS first_seen,
+       max(snapshot_at) AS last_seen, count(DISTINCT snapshot_at) AS snapshots,
+       max(snapshot_at) = (SELECT max(snapshot_at) FROM vm_health) AS open_now
+FROM vm_health GROUP BY name, split_part(message, '!', 1)"""

@@ -21,6 +21,8 @@ CASES = {
     "health_categories": (st.health_categories_job, sql.HEALTH_CATEGORIES_SQL, "category"),
     "raw_inventory_search": (st.raw_inventory_search_job, sql.RAW_INVENTORY_SEARCH_SQL, None),
     "inventory_snapshot_catalog": (st.snapshot_catalog_job, sql.INVENTORY_SNAPSHOT_CATALOG_SQL, None),
+    "disk_free_trend": (st.disk_free_trend_job, sql.DISK_FREE_TREND_SQL, None),
+    "health_warning_age": (st.health_warning_age_job, sql.HEALTH_WARNING_AGE_SQL, None),
 }
 
 
@@ -31,7 +33,8 @@ def test_matches_reference_sql(spark, root, duck, name):
 
 
 @pytest.mark.parametrize("name", ["storage_search", "reclaim_totals_by_owner", "saved_filter_delete",
-                                  "health_categories", "saved_filter_disks"])
+                                  "health_categories", "saved_filter_disks", "disk_free_trend",
+                                  "health_warning_age"])
 def test_odd_rows(spark, odd_root, name):
     job, query, ordered = CASES[name]
     assert_same(job(spark, odd_root), duck_for(odd_root), query, ordered_by=ordered)
