@@ -176,6 +176,19 @@ def malicious_blocks(report: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def blocks_by_computer(report: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per computer: blocked events, distinct hashes, and distinct hashes at least one
+    engine flags. Scores are one row per hash; the join is on the hash, which AQE
+    broadcasts or splits when one hash is blocked very often."""
+    flagged = scores.where(F.col("positives") > F.lit(0)).select("file_hash", F.lit(True).alias("_flagged"))
+    joined = report.select("computer_name", "file_hash").join(flagged, "file_hash", "left")
+    return joined.groupBy("computer_name").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("file_hash").alias("hashes"),
+        F.count_distinct(F.when(F.col("_flagged"), F.col("file_hash"))).alias("flagged_hashes"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # URL triage
 
@@ -328,6 +341,11 @@ def malicious_blocks_job(spark, root):
     return malicious_blocks(blocked_files_report_job(spark, root), hash_scores_job(spark, root))
 
 
+def blocks_by_computer_job(spark, root):
+    """Blocked events and flagged hashes per computer."""
+    return blocks_by_computer(blocked_files_report_job(spark, root), hash_scores_job(spark, root))
+
+
 def flagged_urls_job(spark, root):
     """URL tokens listed in alert mails."""
     return flagged_urls(OpsTables(spark, root).alert_mails)

@@ -137,3 +137,9 @@ URL_TRIAGE_SQL = "WITH " + _TRIAGE + "SELECT url, verdict FROM triage"
 MAIL_URL_VERDICTS_SQL = "WITH " + _TRIAGE + """
 SELECT f.message_id, f.url, t.verdict
 FROM (SELECT DISTINCT message_id, url FROM flagged) f JOIN triage t ON f.url = t.url"""
+
+BLOCKS_BY_COMPUTER_SQL = "WITH " + _SCORES + """
+SELECT l.computer_name, count(*) AS events, count(DISTINCT l.file_hash) AS hashes,
+       count(DISTINCT CASE WHEN c.positives > 0 THEN l.file_hash END) AS flagged_hashes
+FROM landed l LEFT JOIN scores c ON l.file_hash = c.file_hash
+GROUP BY l.computer_name"""

@@ -10,7 +10,7 @@ join shuffles only its new side (or is broadcast by AQE when that side is small)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.config import DEFAULT_SITE, Site
@@ -604,6 +604,45 @@ def completion_by_priority(tickets_table: DataFrame) -> DataFrame:
     )
 
 
+def reopened_tickets(export: DataFrame) -> DataFrame:
+    """Tickets that went from exactly Resolved or Closed back to another status
+    between consecutive export versions (ordered by exported_at, source_file,
+    line_no), with the number of reopenings and the export time of the latest.
+
+    Versions are windowed per (ticket, export day), and the day boundaries are
+    chained on a per-(ticket, day) summary, so a ticket with very many versions is
+    spread over many tasks instead of one window partition.
+    """
+    order = [F.col("exported_at"), F.col("source_file"), F.col("line_no")]
+    versions = land_ticket_exports(export).select(
+        "ticket_id", "exported_at", "source_file", "line_no", is_closed(F.col("status")).alias("_closed"),
+        F.to_date("exported_at").alias("_day"),
+    )
+    in_day = Window.partitionBy("ticket_id", "_day").orderBy(*order)
+    reopen = F.coalesce(F.lag("_closed").over(in_day), F.lit(False)) & ~F.col("_closed")
+    key = F.struct(*order)
+    days = versions.withColumn("_reopen", reopen).groupBy("ticket_id", "_day").agg(
+        F.sum(F.col("_reopen").cast("int")).alias("_n"),
+        F.max(F.when(F.col("_reopen"), F.col("exported_at"))).alias("_last_in_day"),
+        F.min_by("_closed", key).alias("_first_closed"),
+        F.max_by("_closed", key).alias("_last_closed"),
+        F.min("exported_at").alias("_first_at"),
+    )
+    by_day = Window.partitionBy("ticket_id").orderBy("_day")
+    boundary = F.coalesce(F.lag("_last_closed").over(by_day), F.lit(False)) & ~F.col("_first_closed")
+    chained = days.withColumn("_boundary", boundary)
+    latest = F.greatest(F.col("_last_in_day"), F.when(F.col("_boundary"), F.col("_first_at")))
+    return chained.groupBy("ticket_id").agg(
+        (F.sum("_n") + F.sum(F.col("_boundary").cast("int"))).cast("long").alias("reopen_count"),
+        F.max(latest).alias("last_reopened_at"),
+    ).where(F.col("reopen_count") > F.lit(0))
+
+
+def reopened_tickets_job(spark, root):
+    """Tickets reopened after being resolved or closed."""
+    return reopened_tickets(OpsTables(spark, root).ticket_export)
+
+
 def duplicate_ticket_ids_job(spark, root):
     """Ticket ids repeated within one export file."""
     return duplicate_ticket_ids(OpsTables(spark, root).ticket_export)

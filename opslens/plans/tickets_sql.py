@@ -256,3 +256,14 @@ hours AS (
 SELECT priority, count(*) AS tickets, min(h) AS min_hours, max(h) AS max_hours, avg(h) AS mean_hours
 FROM hours GROUP BY priority
 """
+
+REOPENED_TICKETS_SQL = f"""
+WITH v AS (
+  SELECT ticket_id, exported_at, coalesce(status IN ('Resolved', 'Closed'), false) AS closed,
+         lag(coalesce(status IN ('Resolved', 'Closed'), false))
+           OVER (PARTITION BY ticket_id ORDER BY exported_at, source_file, line_no) AS prev_closed
+  FROM ({LANDED_TICKETS_SQL}))
+SELECT ticket_id, count(*) AS reopen_count, max(exported_at) AS last_reopened_at
+FROM v WHERE coalesce(prev_closed, false) AND NOT closed
+GROUP BY ticket_id
+"""

@@ -22,6 +22,7 @@ CASES = {
     "url_verdicts": (sc.url_verdicts_job, sql.URL_VERDICTS_SQL),
     "url_triage": (sc.url_triage_job, sql.URL_TRIAGE_SQL),
     "mail_url_verdicts": (sc.mail_verdicts_job, sql.MAIL_URL_VERDICTS_SQL),
+    "blocks_by_computer": (sc.blocks_by_computer_job, sql.BLOCKS_BY_COMPUTER_SQL),
 }
 
 

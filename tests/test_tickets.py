@@ -33,6 +33,7 @@ CASES = {
     "completion_hours": (tk.completion_hours_job, sql.COMPLETION_HOURS_SQL, None),
     "duplicate_ticket_ids": (tk.duplicate_ticket_ids_job, sql.DUPLICATE_TICKET_IDS_SQL, None),
     "completion_by_priority": (tk.completion_by_priority_job, sql.COMPLETION_BY_PRIORITY_SQL, None),
+    "reopened_tickets": (tk.reopened_tickets_job, sql.REOPENED_TICKETS_SQL, None),
 }
 
 
@@ -43,7 +44,7 @@ def test_matches_reference_sql(spark, root, duck, name):
 
 
 @pytest.mark.parametrize("name", ["report_exceptions", "ticket_warehouse_full_sync", "report_ticket_file_team",
-                                  "export_report_tilde_file", "ticket_export_rejects"])
+                                  "export_report_tilde_file", "ticket_export_rejects", "reopened_tickets"])
 def test_odd_rows(spark, odd_root, name):
     job, query, ordered = CASES[name]
     assert_same(job(spark, odd_root), duck_for(odd_root), query, ordered_by=ordered)
@@ -172,3 +173,14 @@ def test_delimited_lines_number_rows_in_order(spark):
     assert [r.line_no for r in lines] == list(range(1, 41))
     assert lines[1].line == "39~a  b"
     assert lines[2].line == "38~"
+
+
+def test_reopenings_across_day_boundaries(spark):
+    d = [datetime(2026, 1, 1, 6), datetime(2026, 1, 1, 18), datetime(2026, 1, 2, 6), datetime(2026, 1, 2, 12),
+         datetime(2026, 1, 3, 6)]
+    statuses = ["Open", "Resolved", "In Progress", "Closed", "Pending"]
+    rows = [((f"e{i}.csv", 2, t, t), _wide("1", status=st)) for i, (t, st) in enumerate(zip(d, statuses))]
+    rows.append((("e9.csv", 2, d[0], d[0]), _wide("2", status="RESOLVED")))
+    rows.append((("e8.csv", 2, d[1], d[1]), _wide("2", status="Open")))
+    (row,) = tk.reopened_tickets(_export(spark, rows)).collect()
+    assert (row.ticket_id, row.reopen_count, row.last_reopened_at) == (1, 2, d[4])
