@@ -11,8 +11,10 @@ cluster's shared checkpoint folder):
 * :class:`VersionedTable` - ``<path>/version=<n>/``: each version is a complete
   table state; readers take the greatest committed version. Writing version ``n``
   again rewrites the same state, so a stopped run can restart.
+* :class:`BucketedTable` - a keyed table in hash buckets where a merge writes new
+  folders for the buckets it touches only (for frequent small merges).
 
-Both assume a single writer per folder.
+All assume a single writer per folder.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -77,3 +79,69 @@ class VersionedTable:
         state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.path}/version={version}"
         )
+
+
+class BucketedTable:
+    """A keyed table stored in hash buckets; a merge rewrites only the buckets it touches.
+
+    Layout: ``<path>/data/batch_id=<n>/bucket=<b>/`` holds bucket ``b`` as written by
+    batch ``n``, and ``<path>/manifest`` (a :class:`BatchLog`) records which buckets
+    each batch wrote. The current table is, per bucket, the folder of the latest
+    batch that wrote it. Nothing is overwritten except a batch's own folders, so a
+    stopped or replayed merge never loses stored rows, and the cost of a merge grows
+    with the buckets it touches, not with the table. Readers list at most one folder
+    per bucket, so the driver holds one path per bucket.
+
+    Buckets are ``pmod(xxhash64(key), buckets)``, or, with ``range_width``, ranges of
+    a numeric key (``key div range_width``): when keys grow over time (ticket ids),
+    new exports touch only the few recent ranges and old ranges are never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 64,
+                 range_width: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.range_width = range_width
+        self.manifest = BatchLog(spark, f"{self.path}/manifest", StructType([StructField("bucket", LongType())]))
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        if self.range_width:
+            bucket = F.floor(F.col(self.key) / F.lit(self.range_width))
+        else:
+            bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
+        return df.withColumn("bucket", bucket.cast("long"))
+
+    def _paths(self, before: int | None = None) -> list[str]:
+        return [f"{self.path}/data/batch_id={r.batch_id}/bucket={r.bucket}" for r in self._latest(before)]
+
+    def _latest(self, before: int | None):
+        df = _read_or_none(self.spark, f"{self.path}/manifest")
+        if df is None:
+            return []
+        if before is not None:
+            df = df.where(F.col("batch_id") < F.lit(before))
+        return df.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current table (or the state before batch ``before``)."""
+        paths = self._paths(before)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(self, incoming: DataFrame, pick, batch_id: int) -> None:
+        """Merge ``incoming`` into the touched buckets with ``pick`` (rows to keep per
+        key, applied to stored and incoming rows together) as batch ``batch_id``."""
+        fresh = self.bucket_of(incoming.select(*self.schema.fieldNames()))
+        touched = fresh.select("bucket").distinct()
+        # One row per bucket the batch touches, at most one per stored folder plus the
+        # batch's own: bounded by the bucket count, so it is broadcast.
+        stored = self.bucket_of(self.read(before=batch_id)).join(F.broadcast(touched), "bucket", "left_semi")
+        merged = pick(stored.unionByName(fresh))
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{self.path}/data/batch_id={batch_id}"
+        )
+        self.manifest.write(touched, batch_id)

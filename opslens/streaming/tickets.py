@@ -7,8 +7,9 @@ then merged into a stored table by ``foreachBatch``:
 * :func:`run_new_tickets` appends, per ticket id never stored before, its first
   landed row. Seen ids live in the stored table itself (an anti join per batch),
   not in an ever-growing state store, because every export repeats old tickets.
-* :func:`run_ticket_upsert` writes the next version of the ticket table, keeping
-  per id the row with the greatest ``(exported_at, source_file, line_no)``.
+* :func:`run_ticket_upsert` merges into the ticket table, keeping per id the row
+  with the greatest ``(exported_at, source_file, line_no)``; only the id ranges a
+  batch touches are rewritten.
 
 Both writers key their output by the micro-batch id, so a batch replayed after a
 failure rewrites the same output instead of adding to it, and the checkpoint lets
@@ -25,11 +26,13 @@ from opslens.functions.cleaning import as_timestamp
 from opslens.operators.keyed import pick_per_key
 from opslens.plans.tickets import _valid_raw, distinct_lines, typed_fields
 from opslens.schemas import TICKET_EXPORT_SCHEMA, TICKET_FIELDS
-from opslens.sources.store import BatchLog, VersionedTable
+from opslens.sources.store import BatchLog, BucketedTable
 
 NEW_TICKET_COLUMNS = ["ticket_id", "source_file", "line_no", "landed_at", "status"]
 FIRST_LANDED_ORDER = ("landed_at", "source_file", "line_no")
 NEWEST_ORDER = ("exported_at", "source_file", "line_no")
+# Ticket ids per stored range of the upserted ticket table.
+TICKET_RANGE_WIDTH = 100_000
 
 
 def read_export_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
@@ -70,11 +73,13 @@ def new_tickets_table(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, schema)
 
 
-def ticket_table(spark: SparkSession, path: str) -> VersionedTable:
+def ticket_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE_WIDTH) -> BucketedTable:
+    """The upserted ticket table, stored in ranges of ticket ids: exports carry mostly
+    recent tickets, so a merge rewrites the few recent ranges only."""
     schema = _typed_lines(spark.createDataFrame([], TICKET_EXPORT_SCHEMA)).select(
         *TICKET_FIELDS, "exported_at", "source_file", "line_no"
     ).schema
-    return VersionedTable(spark, path, schema)
+    return BucketedTable(spark, path, schema, "ticket_id", range_width=range_width)
 
 
 def run_new_tickets(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
@@ -97,9 +102,7 @@ def run_ticket_upsert(stream: DataFrame, table_path: str, checkpoint: str, avail
     table = ticket_table(stream.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = _typed_lines(batch).select(*table.schema.fieldNames())
-        stored = table.read(before=batch_id)
-        table.write(newest_rows(stored.unionByName(incoming)), batch_id)
+        table.merge(_typed_lines(batch), newest_rows, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

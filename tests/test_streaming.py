@@ -75,3 +75,22 @@ def test_session_stream_equals_batch_rule(spark, tmp_path):
     got = sorted((r.principal, r.hits, r.session_start.second) for r in
                  spark.read.parquet(out).where(F.col("principal") != "w").collect())
     assert got == [("u", 1, 1), ("u", 2, 0), ("v", 1, 30)]
+
+
+def test_bucketed_table_merges_touched_buckets_only(spark, tmp_path):
+    from opslens.operators.keyed import pick_per_key
+    from opslens.sources.store import BucketedTable
+
+    schema = spark.createDataFrame([], "k long, v int").schema
+    table = BucketedTable(spark, str(tmp_path / "t"), schema, "k", range_width=10)
+
+    def newest(df):
+        return pick_per_key(df, ["k"], [F.col("v").desc()])
+
+    table.merge(spark.createDataFrame([(1, 1), (2, 1), (15, 1)], schema), newest, 0)
+    table.merge(spark.createDataFrame([(2, 5), (3, 1)], schema), newest, 1)
+    table.merge(spark.createDataFrame([(2, 5), (3, 1)], schema), newest, 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 5), (3, 1), (15, 1)]
+    assert sorted(tuple(r) for r in table.read(before=1).collect()) == [(1, 1), (2, 1), (15, 1)]
+    written = sorted(p.name for p in (tmp_path / "t" / "data" / "batch_id=1").iterdir() if p.name.startswith("bucket="))
+    assert written == ["bucket=0"]
