@@ -59,7 +59,7 @@ cells2 AS (
               trim(split_part(substr(after_label, strpos(after_label, '>') + 1), '</td>', 1),
                    ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) END AS cell
   FROM cells),
-judged AS (
+checked AS (
   SELECT *, NOT not_seen AND coalesce(length(cell) < 100 AND regexp_full_match(cell, '[0-9]+ / [0-9]+'), false) AS ok
   FROM cells2),
 ratios AS (
@@ -67,7 +67,7 @@ ratios AS (
          CASE WHEN ok THEN TRY_CAST(split_part(cell, ' / ', 1) AS INTEGER) END AS positives,
          CASE WHEN ok THEN TRY_CAST(split_part(cell, ' / ', 2) AS INTEGER) END AS total,
          not_seen OR ok AS cacheable
-  FROM judged)
+  FROM checked)
 """
 
 DETECTION_RATIOS_SQL = "WITH " + _RATIOS + "SELECT * FROM ratios"
