@@ -34,23 +34,36 @@ def first_text_per_key(cache: DataFrame, keys=("kind", "ticket_id"), seq="seq",
     return pick_per_key(cache, list(keys), [F.col(seq).asc()]).select(*keys, text)
 
 
-def number_in_order(df: DataFrame, order: list[Column], num_partitions: int, start: int = 1,
+def number_in_order(df: DataFrame, key: str, num_buckets: int, descending: bool = False, start: int = 1,
                     name: str = "row_no") -> DataFrame:
-    """Number rows 1..n (from ``start``) in the global ``order`` without a one-task window.
+    """Number rows ``start``, ``start + 1``, ... in the order of the unique numeric ``key``
+    without a one-task window.
 
-    Rows are range-partitioned and sorted within partitions; each row's rank inside
-    its partition comes from ``monotonically_increasing_id`` (the low 33 bits), and a
-    partition's offset is the running total of the per-partition counts, a table of
-    at most ``num_partitions`` rows. ``order`` must be a total order (unique keys).
+    Approximate quantiles of ``key`` (a one-row scalar subquery) cut the rows into
+    ``num_buckets`` key ranges of similar size. Rows are ranked inside their range
+    by a window partitioned by range, and a range's offset is the running total of
+    the per-range counts, a table of at most ``num_buckets`` rows. Every step is a
+    deterministic function of the data, so recomputing a lost partition gives the
+    same numbers.
     """
-    ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    probs = [i / num_buckets for i in range(1, num_buckets)]
+    below = F.lit(0)
+    if probs:
+        bounds = df.select(F.percentile_approx(key, probs, 10000).alias("b")).scalar()
+        for i in range(len(probs)):
+            below = below + F.when(F.col(key) > F.get(bounds, i), 1).otherwise(0)
+    bucket = (F.lit(num_buckets - 1) - below) if descending else below
+    ranged = df.withColumn("_bucket", bucket.cast("int"))
+    counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_off") + F.col("_pos") + F.lit(start)).drop("_part", "_pos", "_off")
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    order = F.col(key).desc() if descending else F.col(key).asc()
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
+    # The offsets table has one row per range: a proven bound, so it is broadcast.
+    numbered = ranged.withColumn("_rank", rank).join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(name, F.col("_off") + F.col("_rank") + F.lit(start - 1)).drop(
+        "_bucket", "_rank", "_off"
+    )

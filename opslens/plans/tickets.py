@@ -387,22 +387,21 @@ def delimited_field(c: Column, data_type: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def delimited_lines(report: DataFrame, order_by: list[str], descending: bool = False, sep: str = "~",
+def delimited_lines(report: DataFrame, order_by: str, descending: bool = False, sep: str = "~",
                     num_partitions: int | None = None) -> DataFrame:
     """Render ``report`` as numbered text lines: a header, then one line per row.
 
-    Line numbers follow ``order_by`` (which must identify rows uniquely) and are
+    Line numbers follow the numeric column ``order_by`` (unique per row) and are
     assigned without funnelling rows through one task.
     """
     header = sep.join(report.columns)
     types = dict(report.dtypes)
     body = report.select(
-        *order_by,
+        F.col(order_by).alias("_order"),
         F.concat_ws(sep, *[delimited_field(F.col(c), types[c]) for c in report.columns]).alias("line"),
     )
-    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     n = num_partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = number_in_order(body, order, n, start=2, name="line_no")
+    numbered = number_in_order(body, "_order", n, descending=descending, start=2, name="line_no")
     head = report.sparkSession.range(1).select(F.lit(1).cast("long").alias("line_no"), F.lit(header).alias("line"))
     return head.unionByName(numbered.select(F.col("line_no").cast("long"), "line"))
 
@@ -569,7 +568,7 @@ def handoff_lines_job(spark, root, site: Site = DEFAULT_SITE):
     tickets = inp.tickets
     report = handoff_report(tickets, inp.first_texts, inp.report_links, site.team_group,
                             site.handoff_ticket_type)
-    return delimited_lines(report, ["ticket_id"], descending=True)
+    return delimited_lines(report, "ticket_id", descending=True)
 
 
 def write_handoff_file(spark, root, out_path: str, site: Site = DEFAULT_SITE) -> None:

@@ -111,7 +111,7 @@ def test_delimited_outputs(spark, tmp_path):
     text = "".join(open(os.path.join(tmp_path / "rep", f), encoding="utf-8").read()
                    for f in sorted(os.listdir(tmp_path / "rep")) if f.endswith(".csv"))
     assert "ticket_id~a~b" in text and "2~ b ~" in text and "1~~z" in text
-    lines = tickets.delimited_lines(df, ["ticket_id"], descending=True, num_partitions=2)
+    lines = tickets.delimited_lines(df, "ticket_id", descending=True, num_partitions=2)
     files.sink_text_lines(lines, str(tmp_path / "lines"), partitions=2)
     parts = sorted(f for f in os.listdir(tmp_path / "lines") if f.startswith("part-"))
     body = "".join(open(os.path.join(tmp_path / "lines", f), encoding="utf-8").read() for f in parts)
