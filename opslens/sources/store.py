@@ -20,7 +20,7 @@ All assume a single writer per folder.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -33,27 +33,45 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class BatchLog:
-    """An append-only table written one batch partition at a time."""
+    """An append-only table written one batch partition at a time.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    With ``bucket`` (a Column over the row, e.g. a key range or a key hash), each
+    batch is further partitioned by bucket, and a reader that knows which buckets
+    it needs (``read(buckets=...)``) scans only those folders: looking up the keys
+    of a new batch then costs the buckets it touches, not the whole log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.bucket = bucket
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of batches before ``before``, without the batch column."""
+    def buckets_of(self, rows: DataFrame) -> list:
+        """The buckets ``rows`` fall in; at most one value per bucket reaches the driver."""
+        return [r[0] for r in rows.select(self.bucket.alias("bucket")).distinct().collect()]
+
+    def read(self, before: int | None = None, buckets: list | None = None) -> DataFrame:
+        """All rows, or those of batches before ``before`` (and in ``buckets``)."""
         df = _read_or_none(self.spark, self.path)
         if df is None:
             return self.spark.createDataFrame([], self.schema)
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(before))
+        if buckets is not None and self.bucket is not None:
+            if not buckets:
+                return self.spark.createDataFrame([], self.schema)
+            df = df.where(F.col("bucket").isin(*buckets))
         return df.select(*self.schema.fieldNames())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing an earlier attempt of it."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/batch_id={batch_id}"
-        )
+        out = rows.select(*self.schema.fieldNames())
+        target = f"{self.path}/batch_id={batch_id}"
+        if self.bucket is None:
+            out.write.mode("overwrite").parquet(target)
+        else:
+            out.withColumn("bucket", self.bucket).write.mode("overwrite").partitionBy("bucket").parquet(target)
 
 
 class VersionedTable:

@@ -12,6 +12,7 @@ per batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -40,6 +41,12 @@ SCORE_SCHEMA = StructType(
 TRIAGE_SCHEMA = StructType([StructField("url", StringType()), StructField("verdict", StringType())])
 
 
+def report_log(spark: SparkSession, path: str, buckets: int = 64) -> BatchLog:
+    """Attributed export lines, partitioned by a hash of the export file, so checking
+    a batch's files for earlier deliveries reads only their buckets."""
+    return BatchLog(spark, path, REPORT_SCHEMA, F.pmod(F.xxhash64("export_file"), F.lit(buckets)))
+
+
 def read_block_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
     """Landed block export files (Parquet) as a stream, oldest files first."""
     return spark.readStream.schema(BLOCK_EVENTS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
@@ -59,12 +66,14 @@ def _start(stream: DataFrame, merge, checkpoint: str, available_now: bool) -> St
 def run_blocked_files_report(stream: DataFrame, sources: DataFrame, table_path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Validate and attribute each arriving export line once; re-delivered lines add nothing."""
-    log = BatchLog(stream.sparkSession, table_path, REPORT_SCHEMA)
+    log = report_log(stream.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = log.read(before=batch_id).select("export_file", "line_no")
-        fresh = land_block_exports(batch).join(done, ["export_file", "line_no"], "left_anti")
+        landed = land_block_exports(batch).persist()
+        done = log.read(before=batch_id, buckets=log.buckets_of(landed)).select("export_file", "line_no")
+        fresh = landed.join(done, ["export_file", "line_no"], "left_anti")
         log.write(attribute_blocks(fresh, sources), batch_id)
+        landed.unpersist()
 
     return _start(stream, merge, checkpoint, available_now)
 

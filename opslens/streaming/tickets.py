@@ -68,9 +68,10 @@ def newest_rows(df: DataFrame) -> DataFrame:
     return pick_per_key(df, ["ticket_id"], [F.col(c).desc() for c in NEWEST_ORDER])
 
 
-def new_tickets_table(spark: SparkSession, path: str) -> BatchLog:
+def new_tickets_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE_WIDTH) -> BatchLog:
+    """Emitted ticket ids, partitioned by id range so a batch checks only its ranges."""
     schema = _typed_lines(spark.createDataFrame([], TICKET_EXPORT_SCHEMA)).select(*NEW_TICKET_COLUMNS).schema
-    return BatchLog(spark, path, schema)
+    return BatchLog(spark, path, schema, F.floor(F.col("ticket_id") / F.lit(range_width)))
 
 
 def ticket_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE_WIDTH) -> BucketedTable:
@@ -88,8 +89,10 @@ def run_new_tickets(stream: DataFrame, table_path: str, checkpoint: str, availab
     table = new_tickets_table(stream.sparkSession, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read(before=batch_id).select("ticket_id")
-        table.write(first_rows(batch).join(seen, "ticket_id", "left_anti"), batch_id)
+        firsts = first_rows(batch).persist()
+        seen = table.read(before=batch_id, buckets=table.buckets_of(firsts)).select("ticket_id")
+        table.write(firsts.join(seen, "ticket_id", "left_anti"), batch_id)
+        firsts.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
