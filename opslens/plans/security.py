@@ -156,11 +156,15 @@ def unscored_hashes(blocks: DataFrame, ratios: DataFrame) -> DataFrame:
 
 
 def hash_scores(blocks: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Per blocked hash with a cacheable answer, the earliest such answer's counts."""
-    first = pick_per_key(
-        ratios.where("cacheable"), ["file_hash"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()]
-    ).select("file_hash", "positives", "total")
-    return first.join(blocked_hashes(blocks), "file_hash", "left_semi")
+    """Per blocked hash with a cacheable answer, the earliest such answer's counts.
+
+    Answers are first restricted to the blocked hashes (a semi join), so only the
+    answers that matter are ranked.
+    """
+    wanted = ratios.where("cacheable").join(blocked_hashes(blocks), "file_hash", "left_semi")
+    return pick_per_key(wanted, ["file_hash"], [F.col("fetched_at").asc(), F.col("fetch_id").asc()]).select(
+        "file_hash", "positives", "total"
+    )
 
 
 def malicious_blocks(report: DataFrame, scores: DataFrame) -> DataFrame:
@@ -228,15 +232,16 @@ def url_verdicts(pages: DataFrame) -> DataFrame:
     )
 
 
-def latest_verdicts(pages: DataFrame) -> DataFrame:
-    """Per URL, the verdict of its latest lookup."""
-    return pick_per_key(
-        url_verdicts(pages.where(F.col("kind") == F.lit("url"))).join(
-            pages.select("fetch_id", "fetched_at"), "fetch_id"
-        ),
-        ["url"],
-        [F.col("fetched_at").desc(), F.col("fetch_id").desc()],
-    ).select("url", "verdict")
+def latest_verdicts(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
+    """Per URL (of ``urls`` when given), the verdict of its latest lookup."""
+    fetches = pages.where(F.col("kind") == F.lit("url")).select(
+        "fetch_id", F.col("lookup_key").alias("url"), "fetched_at", verdict_of(F.col("http_status")).alias("verdict")
+    )
+    if urls is not None:
+        fetches = fetches.join(urls.select("url"), "url", "left_semi")
+    return pick_per_key(fetches, ["url"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()]).select(
+        "url", "verdict"
+    )
 
 
 def triage(urls: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -99,12 +99,11 @@ def run_url_triage(stream: DataFrame, fetch_log: DataFrame, table_path: str, che
                    available_now: bool = True) -> StreamingQuery:
     """Triage each URL the first time a mail lists it."""
     log = BatchLog(stream.sparkSession, table_path, TRIAGE_SCHEMA)
-    verdicts = latest_verdicts(fetch_log)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         seen = log.read(before=batch_id).select("url")
         new_urls = distinct_urls(flagged_urls(batch)).join(seen, "url", "left_anti")
-        log.write(triage(new_urls, verdicts), batch_id)
+        log.write(triage(new_urls, latest_verdicts(fetch_log, new_urls)), batch_id)
 
     return _start(stream, merge, checkpoint, available_now)
 
