@@ -39,19 +39,19 @@ def number_in_order(df: DataFrame, key: str, num_buckets: int, descending: bool
     """Number rows ``start``, ``start + 1``, ... in the order of the unique numeric ``key``
     without a one-task window.
 
-    Approximate quantiles of ``key`` (a one-row scalar subquery) cut the rows into
-    ``num_buckets`` key ranges of similar size. Rows are ranked inside their range
-    by a window partitioned by range, and a range's offset is the running total of
-    the per-range counts, a table of at most ``num_buckets`` rows. Every step is a
-    deterministic function of the data, so recomputing a lost partition gives the
-    same numbers.
+    Approximate quantiles of ``key`` cut the rows into ``num_buckets`` key ranges of
+    similar size; the ``num_buckets - 1`` cut points are computed first (one pass,
+    a list bounded by the bucket count) and enter the plan as literals. Rows are
+    ranked inside their range by a window partitioned by range, and a range's
+    offset is the running total of the per-range counts, a table of at most
+    ``num_buckets`` rows. Every step is a deterministic function of the data, so
+    recomputing a lost partition gives the same numbers.
     """
     probs = [i / num_buckets for i in range(1, num_buckets)]
+    bounds = df.approxQuantile(key, probs, 1.0 / (10 * num_buckets)) if probs else []
     below = F.lit(0)
-    if probs:
-        bounds = df.select(F.percentile_approx(key, probs, 10000).alias("b")).scalar()
-        for i in range(len(probs)):
-            below = below + F.when(F.col(key) > F.get(bounds, i), 1).otherwise(0)
+    for b in sorted(set(bounds)):
+        below = below + F.when(F.col(key) > F.lit(b), 1).otherwise(0)
     bucket = (F.lit(num_buckets - 1) - below) if descending else below
     ranged = df.withColumn("_bucket", bucket.cast("int"))
     counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -592,9 +592,10 @@ def duplicate_ticket_ids(export: DataFrame) -> DataFrame:
 def completion_by_priority(tickets_table: DataFrame) -> DataFrame:
     """Per priority, resolved or closed tickets with known times and their whole
     completion hours: count, minimum, maximum and mean."""
-    done = completion_table(tickets_table.select("ticket_id", "status", "created_time", "resolved_on")).where(
+    hours = F.when(is_closed(F.col("status")), completion_hours(F.col("created_time"), F.col("resolved_on")))
+    done = tickets_table.select("priority", hours.alias("completion_hours")).where(
         F.col("completion_hours").isNotNull()
-    ).join(tickets_table.select("ticket_id", "priority"), "ticket_id")
+    )
     return done.groupBy("priority").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.min("completion_hours").alias("min_hours"),
