@@ -116,3 +116,12 @@ def test_delimited_outputs(spark, tmp_path):
     parts = sorted(f for f in os.listdir(tmp_path / "lines") if f.startswith("part-"))
     body = "".join(open(os.path.join(tmp_path / "lines", f), encoding="utf-8").read() for f in parts)
     assert body.splitlines() == ["ticket_id~a~b", "2~ b ~", "1~~z"]
+
+
+def test_header_csv_keeps_every_value_as_text(spark, tmp_path):
+    (tmp_path / "vmhealth.csv").write_text("Name,Message,Count\napp01,Tools old! build 1,007\n,x,\n",
+                                           encoding="utf-8")
+    df = files.scan_header_csv(spark, str(tmp_path), "vmhealth")
+    assert df.columns == ["Name", "Message", "Count"]
+    assert dict(df.dtypes) == {"Name": "string", "Message": "string", "Count": "string"}
+    assert [tuple(r) for r in df.collect()] == [("app01", "Tools old! build 1", "007"), (None, "x", None)]
