@@ -184,3 +184,20 @@ def test_reopenings_across_day_boundaries(spark):
     rows.append((("e8.csv", 2, d[1], d[1]), _wide("2", status="Open")))
     (row,) = tk.reopened_tickets(_export(spark, rows)).collect()
     assert (row.ticket_id, row.reopen_count, row.last_reopened_at) == (1, 2, d[4])
+
+
+def test_table_algebra_and_optional_apostrophe_stripping(spark):
+    from opslens.operators.tables import append_new, key_duplicates, replace_where
+
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id long, v string")
+    new = spark.createDataFrame([(2, "B"), (3, "C")], "id long, v string")
+    replaced = sorted((r.id or 0, r.v) for r in replace_where(old, new, F.col("id") > 1).collect())
+    assert replaced == [(0, "c"), (1, "a"), (2, "B"), (3, "C")]
+    appended = sorted((r.id or 0, r.v) for r in append_new(old, new, "id").collect())
+    assert appended == [(0, "c"), (1, "a"), (2, "b"), (3, "C")]
+    assert [tuple(r) for r in key_duplicates(tk.union_exports(old, new), "id").collect()] == [(2, 2)]
+    t0 = datetime(2026, 1, 1)
+    export = _export(spark, [(("a.csv", 2, t0, t0), _wide("5", city="it's", priority="3"))])
+    (kept,) = tk.land_ticket_exports(export).collect()
+    (stripped,) = export.select(*tk.typed_fields(strip_apostrophes=True)).collect()
+    assert kept.city == "it's" and stripped.city == "its" and stripped.priority == 3
