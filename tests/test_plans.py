@@ -59,3 +59,11 @@ def test_pick_per_key_keeps_the_first_row_of_a_hot_key(spark):
     got = {r.k: r.v for r in pick_per_key(df, ["k"], [F.col("v").desc()]).collect()}
     assert got[0] == 2997
     assert len(got) == 2001
+
+
+def test_filters_and_columns_reach_the_scans(spark):
+    plan = tickets.team_scope_job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(file_name,users.txt)" in plan
+    ticket_scan = [line for line in plan.splitlines() if "ticket_export.parquet" in line and "ReadSchema" in line]
+    # Fields past the 40 that validation needs, and not shown by the scope, are never read.
+    assert ticket_scan and all("change_ref" not in line and "vip_user" not in line for line in ticket_scan)
