@@ -62,8 +62,11 @@ def test_pick_per_key_keeps_the_first_row_of_a_hot_key(spark):
 
 
 def test_filters_and_columns_reach_the_scans(spark):
-    plan = tickets.team_scope_job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    df = tickets.team_scope_job(spark, sf_dir("sf0.001"))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
     assert "EqualTo(file_name,users.txt)" in plan
-    ticket_scan = [line for line in plan.splitlines() if "ticket_export.parquet" in line and "ReadSchema" in line]
+    ticket_scan = [line for line in plan.splitlines()
+                   if line.startswith("ReadSchema:") and "ticket_id:string" in line]
     # Fields past the 40 that validation needs, and not shown by the scope, are never read.
     assert ticket_scan and all("change_ref" not in line and "vip_user" not in line for line in ticket_scan)
