@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.exact_dedup import duplicate_groups
+from opslens.llm.mixing import mixed_documents
 from opslens.llm.packing import packed_sequences
+from opslens.llm.sharding import shuffled_shards, stored_size
 from opslens.llm.tables import table
 
 
@@ -21,3 +23,20 @@ def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, next to its source's size and target."""
+    return mixed_documents(table(spark, folder, "documents")).select(
+        "record.doc_id", "size", F.col("shares")[0]["size"].alias("source_size"),
+        F.col("shares")[0]["target"].alias("target"), (F.col("copies") * F.col("size")).alias("taken"),
+    )
+
+
+def shuffled_shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in the 16 shuffled shards, with a checksum of its text."""
+    text = F.coalesce("record.text", F.lit(""))
+    return shuffled_shards(table(spark, folder, "documents"), shards=16).select(
+        "record.doc_id", stored_size(text).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )

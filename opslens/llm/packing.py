@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 WINDOW = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+BEFORE_PUNCTUATION = r'([a-zA-Z])([!#$%&()*,./:;?=\]"-])'
 CACHED_WORDS = 400_000
 TEXT_BYTES = 8 << 20  # texts tokenised at a time
 OUTPUT_IDS = 1 << 21  # ids handed back at a time
@@ -38,15 +39,19 @@ PIECE_ARROW = pa.schema([
 
 
 class WordTokenizer:
-    """Token ids of whole texts, by encoding each distinct blank-separated word once.
+    """Token ids of whole texts, by encoding each distinct word once.
 
-    Right for tokenizers that drop white space and never merge across it.
+    Right for tokenizers that fold case, drop white space, never merge across it nor between a
+    letter and punctuation, and mark the last token of a run of letters with ``</w>``.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -55,25 +60,45 @@ class WordTokenizer:
         self.ends = np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
+        """Store the ids of new words. Runs of letters are encoded many at a time, the rest one by one."""
+        plain = [w for w in words if w.isalpha()]
+        for first in range(0, len(plain), 1000):
+            some = plain[first : first + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):
+                self.store(some, ids, ends)
+            else:  # folding case has split one of them
+                self.learn_singly(some)
+        self.learn_singly([w for w in words if not w.isalpha()])
+
+    def learn_singly(self, words: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-        first = len(self.places)
-        self.places.update(zip(words, range(first, first + len(words))))
-        self.ids = np.concatenate([self.ids, flat])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        ends = np.cumsum([len(ids) for ids in encoded], dtype=np.int64)
+        self.store(words, np.array([i for ids in encoded for i in ids], np.uint32), ends)
+
+    def store(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.new.append((ids, ends))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and where each text's ids end (with a leading 0)."""
         for blank in "\n\t\r":
             texts = pc.replace_substring(texts, blank, " ")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # special tokens keep their case
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(texts, pattern=BEFORE_PUNCTUATION, replacement=r"\1 \2")
         words = pc.split_pattern(texts, " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.places) > CACHED_WORDS:
             self.forget()
         if new := [w for w in distinct if w not in self.places]:
+            self.new = []
             self.learn(new)
+            last = np.cumsum([self.ends[-1], *(len(ids) for ids, _ in self.new)])
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in self.new)])
+            self.ends = np.concatenate([self.ends, *(at + ends for at, (_, ends) in zip(last, self.new))])
         places = np.fromiter((self.places[w] for w in distinct), np.int64, len(distinct))
         places = places[coded.indices.to_numpy(zero_copy_only=False)] if distinct else np.zeros(0, np.int64)
         starts, lengths = self.ends[places], self.ends[places + 1] - self.ends[places]
