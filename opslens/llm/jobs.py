@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.exact_dedup import duplicate_groups
 from opslens.llm.mixing import mixed_documents
 from opslens.llm.packing import packed_sequences
+from opslens.llm.quality import THRESHOLD, held_out, scored_documents, trained_network, training_labels
+from opslens.llm.secret_scan import scanned_documents
 from opslens.llm.sharding import shuffled_shards, stored_size
 from opslens.llm.tables import table
 
@@ -40,3 +42,30 @@ def shuffled_shards_job(spark: SparkSession, folder: str) -> DataFrame:
         "record.doc_id", stored_size(text).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of each document: counts and a checksum of the fixed patterns, and all spans."""
+    found = scanned_documents(table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != "opaque")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and verdict of each document, by a network trained without the held-out quarter."""
+    documents = table(spark, folder, "documents")
+    network = trained_network(documents, training_labels(table(spark, folder, "labels")))
+    return (
+        scored_documents(documents, network).select("record.doc_id", "score").withColumn("held_out", held_out())
+        .select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    )
