@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.exact_dedup import duplicate_groups
 from opslens.llm.mixing import mixed_documents
+from opslens.llm.near_dedup import near_duplicate_classes
 from opslens.llm.packing import packed_sequences
 from opslens.llm.quality import THRESHOLD, held_out, scored_documents, trained_network, training_labels
 from opslens.llm.secret_scan import scanned_documents
@@ -69,3 +70,8 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
         scored_documents(documents, network).select("record.doc_id", "score").withColumn("held_out", held_out())
         .select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
     )
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of each document and the document that stands for it."""
+    return near_duplicate_classes(table(spark, folder, "documents"))
