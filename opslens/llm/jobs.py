@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.llm.dialogue import perspectives
 from opslens.llm.exact_dedup import duplicate_groups
 from opslens.llm.mixing import mixed_documents
 from opslens.llm.near_dedup import near_duplicate_classes
@@ -13,6 +14,7 @@ from opslens.llm.quality import THRESHOLD, held_out, scored_documents, trained_n
 from opslens.llm.secret_scan import scanned_documents
 from opslens.llm.sharding import shuffled_shards, stored_size
 from opslens.llm.tables import table
+from opslens.llm.vector_search import top_matches
 
 
 def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +77,13 @@ def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of each document and the document that stands for it."""
     return near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def top_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by integer inner product for every fiftieth vector."""
+    return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def dialogue_perspectives_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered for each of its participants as the assistant."""
+    return perspectives(table(spark, folder, "conversations"))
