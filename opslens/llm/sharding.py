@@ -43,7 +43,7 @@ def shuffled_shards(
                 F.sum("rows").over(Window.partitionBy()).alias("all_rows"))
     )
     orders = (
-        records.repartition("bucket").groupBy("bucket").agg(F.collect_list("record").alias("records"))
+        records.repartition(buckets, "bucket").groupBy("bucket").agg(F.collect_list("record").alias("records"))
         .join(places.hint("shuffle_hash"), "bucket")
         .select("before", "all_rows", F.posexplode(F.shuffle("records")).alias("index", "record"))
     )
