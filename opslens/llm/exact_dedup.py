@@ -12,63 +12,19 @@ with the smallest ``doc_id`` (a missing id sorts first), then any one of fully e
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from opslens.llm.bitmaps import value_filter
 from opslens.llm.tables import written
 
-PAGE_BITS = 32768  # one bitmap of Spark's bitmap aggregate
-SMALLEST_BITS = 2**15
-LARGEST_BITS = 2**29  # 64 MB on each executor; beyond it more unique rows take the exact way
-
 
 def text_sha256(text: Column) -> Column:
     """Lowercase hex SHA-256 of the text without ASCII white space."""
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", ""), 256)
 
 
-def filter_positions(digest: Column, bits: int) -> list[Column]:
-    """The two filter positions of a digest."""
-    return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(bits)) for seed in (1, 2)]
-
-
-def repeat_filter(digests: DataFrame, largest_bits: int = LARGEST_BITS) -> Callable[[Column], Column]:
-    """A test telling which values of the column ``text_sha256`` may occur more than once.
-
-    It never misses a repeated value. The filter has 16 to 32 bits a row up to
-    ``largest_bits``, which bounds what is collected and broadcast.
-    """
-    spark = digests.sparkSession
-    rows = digests.count()
-    bits = min(largest_bits, max(SMALLEST_BITS, 1 << (16 * rows).bit_length()))
-    repeated = (
-        digests.select(F.explode(F.array(*filter_positions(F.col("text_sha256"), bits))).alias("position"))
-        .groupBy("position").agg(F.count("*").alias("hits")).where("hits > 1")
-    )
-    pages = (
-        repeated.groupBy(F.expr(f"position div {PAGE_BITS}").alias("page"))
-        .agg(F.bitmap_construct_agg(F.col("position") % PAGE_BITS).alias("bitmap"))
-    )
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for page, part in pages.toLocalIterator():
-        bitmap[page * PAGE_BITS // 8 : (page + 1) * PAGE_BITS // 8] = np.frombuffer(part, np.uint8)
-    shared = spark.sparkContext.broadcast(bitmap)
-
-    @F.pandas_udf("boolean")
-    def all_set(first: pd.Series, second: pd.Series) -> pd.Series:
-        found = np.ones(len(first), bool)
-        for positions in (first.to_numpy(), second.to_numpy()):
-            found &= (shared.value[positions >> 3] >> (positions & 7).astype(np.uint8)) & 1 == 1
-        return pd.Series(found)
-
-    return lambda digest: all_set(*filter_positions(digest, bits))
-
-
 def duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document, with the document that stands for its text.
 
@@ -84,7 +40,7 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
         ),
         "text-digests",
     )
-    maybe_repeated = repeat_filter(rows)
+    maybe_repeated = value_filter(rows, "text_sha256", occurrences=2)
     marked = rows.withColumn("maybe", maybe_repeated(F.col("text_sha256")))
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     alone = marked.where(~F.col("maybe")).select(
@@ -115,7 +71,7 @@ def distinct_documents(documents: DataFrame) -> DataFrame:
     """
     digests = documents.select(text_sha256(F.col("text")).alias("text_sha256"))
     digests = written(digests, "text-digests")
-    maybe_repeated = repeat_filter(digests)
+    maybe_repeated = value_filter(digests, "text_sha256", occurrences=2)
     rows = documents.select(F.struct("*").alias("record"), text_sha256(F.col("text")).alias("text_sha256"))
     rows = rows.withColumn("maybe", maybe_repeated(F.col("text_sha256")))
     order = Window.partitionBy("text_sha256").orderBy(

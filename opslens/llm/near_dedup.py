@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.llm.bitmaps import value_filter
 from opslens.llm.graph import component_roots
 from opslens.llm.tables import written
 
@@ -39,7 +40,7 @@ KEPT = 3  # shingles in a sketch entry
 ENTRIES = 16
 ORDERS = 2  # each gives a bucket two leaders
 SIMILARITY = 0.8
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 TEXT_SCHEMA = "doc_id long, row long, content binary, shingles int, words binary, sketch array<long>"
 TEXT_ARROW = pa.schema([
@@ -174,7 +175,8 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
         "sketch-entries",
     )
     counts = written(entries.groupBy("entry", "value").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
-    shared = written(entries.join(counts, ["entry", "value"]), "shared-entries")
+    in_company = value_filter(counts, "value")
+    shared = written(entries.where(in_company(F.col("value"))).join(counts, ["entry", "value"]), "shared-entries")
     met = written(shared.groupBy("row").agg(F.sum("members").alias("relatives")), "relatives")
     shared = written(shared.join(met, "row").drop("members"), "shared-entries")
     leaders = [F.max(F.struct("relatives", "row", "shingles"))]
@@ -193,8 +195,11 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose texts (``row, words``) align at the wanted similarity."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    words = written(texts.select("row", "words").join(members, "row", "left_semi"), "candidate-words")
+    members = written(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "candidates")
+    is_member = value_filter(members, "row")
+    words = written(
+        texts.select("row", "words").where(is_member(F.col("row"))).join(members, "row", "left_semi"), "candidate-words"
+    )
     both = (
         pairs.join(words.select(F.col("row").alias("a"), F.col("words").alias("words_a")), "a")
         .join(words.select(F.col("row").alias("b"), F.col("words").alias("words_b")), "b")
@@ -244,6 +249,9 @@ def one_per_class(documents: DataFrame) -> DataFrame:
     Rows that share the ``doc_id`` of a kept document stay, as do rows without an id.
     """
     by_id = near_duplicate_classes(documents).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = by_id.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    rows = documents.select(F.struct("*").alias("record"))
-    return rows.join(dropped, F.col("record.doc_id") == F.col("dropped_id"), "left_anti").select("record.*")
+    dropped = written(by_id.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")), "dropped-documents")
+    maybe_dropped = value_filter(dropped, "dropped_id")
+    rows = documents.select(F.struct("*").alias("record"), F.col("doc_id").cast("long").alias("id"))
+    rows = rows.withColumn("maybe", maybe_dropped(F.col("id")))
+    kept = rows.where("maybe").join(dropped, F.col("id") == F.col("dropped_id"), "left_anti")
+    return rows.where(~F.col("maybe")).select("record.*").unionByName(kept.select("record.*"))

@@ -27,9 +27,9 @@ WINDOW = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 BEFORE_PUNCTUATION = r'([a-zA-Z])([!#$%&()*,./:;?=\]"-])'
-CACHED_WORDS = 400_000
-TEXT_BYTES = 8 << 20  # texts tokenised at a time
-OUTPUT_IDS = 1 << 21  # ids handed back at a time
+CACHED_WORDS = 250_000
+TEXT_BYTES = 2 << 20  # texts tokenised at a time
+OUTPUT_IDS = 1 << 18  # ids handed back at a time
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 PIECE_ARROW = pa.schema([

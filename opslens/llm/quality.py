@@ -24,7 +24,7 @@ STRIDE = 4
 STEP = CHUNK - WIDTH + STRIDE  # the next chunk starts where the last filter of this one would move to
 EMBEDDING, FILTERS, HIDDEN = 4, 24, 16
 POSITIONS = (CHUNK - WIDTH) // STRIDE + 1
-BATCH_CHUNKS = 2048
+BATCH_CHUNKS = 512
 
 TRAIN_DOCUMENTS = 3000
 TRAIN_CHUNKS = 6
