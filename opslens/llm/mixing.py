@@ -95,7 +95,7 @@ def route_words(
                 path = [end]
                 while came[path[-1]]:
                     path.append(came[path[-1]])
-                back = [(p[1], s[1]) for s, p in zip(path[1::2], path[2::2])]
+                back = [(p[1], s[1]) for p, s in zip(path[1::2], path[2::2])]
                 words = min([copies * size - given[start], left[end[1]], *(flow[edge] for edge in back)])
                 for s, p in zip(path[::2], path[1::2]):
                     flow[p[1], s[1]] = flow.get((p[1], s[1]), 0) + words

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.bitmaps import value_filter
 from opslens.llm.graph import component_roots
-from opslens.llm.tables import written
+from opslens.llm.tables import python_rows, written
 
 SHINGLE = 5
 KEPT = 3  # shingles in a sketch entry
@@ -221,7 +221,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     ``class_id`` is the smallest ``doc_id`` in the class, and the document that has it is kept; of rows equal in id
     and text one is kept. Documents without near copies are classes of their own.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    rows = python_rows(documents).select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
     texts = written(rows.mapInArrow(sketch_texts, TEXT_SCHEMA), "text-sketches")
     contents = written(
         texts.groupBy("content").agg(

@@ -23,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from opslens.llm.tables import python_rows
+
 WINDOW = 4096
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -228,5 +230,5 @@ def packed_sequences(
     defaults to the environment variable TOKENIZER_DIR; executors read it by the same path.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    rows = documents.selectExpr("cast(doc_id as long) doc_id", "text")
+    rows = python_rows(documents).selectExpr("cast(doc_id as long) doc_id", "text")
     return rows.mapInArrow(lambda batches: pack_split(batches, path, window, end_id), PIECE_SCHEMA)

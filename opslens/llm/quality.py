@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.llm.tables import python_rows
+
 CHUNK = 512  # bytes
 WIDTH = 8  # bytes under a filter
 STRIDE = 4
@@ -123,7 +125,7 @@ def training_chunks(documents: DataFrame, labels: DataFrame, per_class: int = TR
     for label in (0, 1):
         some = labels.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = python_rows(documents).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -193,7 +195,7 @@ def scored_documents(documents: DataFrame, network: Network) -> DataFrame:
                 add()
             yield pd.Series(1 / (1 + np.exp(-sums / np.maximum(counts, 1))))
 
-    return documents.select(F.struct("*").alias("record"), score("text").alias("score"))
+    return python_rows(documents).select(F.struct("*").alias("record"), score("text").alias("score"))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:

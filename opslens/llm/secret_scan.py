@@ -17,6 +17,8 @@ from functools import lru_cache
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from opslens.llm.tables import python_rows
+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHARS_PER_TOKEN = 2.0  # random letters and digits stay below, words and names above
@@ -91,4 +93,4 @@ def scanned_documents(documents: DataFrame, tokenizer_dir: str | None = None) ->
             spans = [[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t, encoding)] for t in texts]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text": texts, "spans": spans})
 
-    return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(scan, SCHEMA)
+    return python_rows(documents).selectExpr("cast(doc_id as long) doc_id", "text").mapInPandas(scan, SCHEMA)

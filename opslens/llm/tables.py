@@ -11,6 +11,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def python_rows(documents: DataFrame) -> DataFrame:
+    """``documents``, with the session set to hand Python 1,000 rows at a time.
+
+    Spark's default of 10,000 whole texts costs each task tens of megabytes on both sides.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return documents
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh folder under the cluster's checkpoint folder and read back.
 
