@@ -15,6 +15,7 @@ TICKET_BLANKS = ("--", "-", "")
 
 _DIGITS = r"\A[0-9]+\z"
 _SIGNED_DIGITS = r"\A-?[0-9]+\z"
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -56,8 +57,12 @@ def strict_datetime(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """A number written with optional thousands commas as double, else NULL."""
-    return F.replace(col_of(c), F.lit(","), F.lit("")).try_cast("double")
+    """A decimal number written with optional thousands commas as double, else NULL.
+
+    The form is checked first: a cast alone also takes ``NaN``, ``Infinity`` and ``1d``.
+    """
+    plain = F.replace(col_of(c), F.lit(","), F.lit(""))
+    return F.when(plain.rlike(_DECIMAL), plain.try_cast("double"))
 
 
 def as_timestamp(c: Column | str) -> Column:

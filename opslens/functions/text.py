@@ -26,13 +26,13 @@ def java_quote(text: str) -> str:
 def slice_after(body: Column | str, start: str, end: str) -> Column:
     """Text after the first ``start`` up to the next ``end``.
 
-    NULL when ``start`` does not occur. When no ``end`` follows, the text runs to the
-    end of the body. Both markers are matched case-sensitively.
+    NULL when ``start`` does not occur or no ``end`` follows it: the rest of a page would
+    hold other rows' text. Both markers are matched case-sensitively.
     """
     body = col_of(body)
     pos = F.instr(body, start)
     rest = F.substr(body, pos + F.lit(len(start)))
-    return F.when(pos > 0, F.substring_index(rest, end, 1))
+    return F.when((pos > 0) & (F.instr(rest, end) > 0), F.substring_index(rest, end, 1))
 
 
 def strip_markup(c: Column | str) -> Column:

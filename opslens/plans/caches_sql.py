@@ -32,7 +32,7 @@ def _section(marker: str, labels: bool) -> str:
     pos = f"instr(body, '{marker}')"
     rest = f"substr(body, {pos} + {len(marker)})"
     sliced = (f"CASE WHEN {pos} > 0 THEN CASE WHEN instr({rest}, '</tr>') > 0 "
-              f"THEN substr({rest}, 1, instr({rest}, '</tr>') - 1) ELSE {rest} END END")
+              f"THEN substr({rest}, 1, instr({rest}, '</tr>') - 1) END END")
     text = f"regexp_replace(replace({sliced}, '&nbsp;', ' '), '<[^>]*>', ' ', 'g')"
     text = f"replace({text}, chr(13) || chr(10), ' ')"
     if labels:

@@ -82,14 +82,15 @@ def blocks_by_source(report: DataFrame) -> DataFrame:
     )
 
 
-def approx_hashes_by_source(report: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hashes per product: fixed-size state per
-    group, merged map-side, however many events a product has.
+def approx_hashes_by_source(report: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Estimate of distinct hashes per product by HyperLogLog sketches: fixed-size state
+    per group, merged map-side, however many events a product has.
 
-    ``rsd=0.01`` keeps three standard errors within 3%, inside a 5% bound, with
-    16k registers per group; small counts fall in the exact-ish linear-counting range.
+    Small counts are exact, since a sketch keeps a plain list first; 2**14 buckets keep three
+    standard errors within 3% for large ones.
     """
-    return report.groupBy("source").agg(F.approx_count_distinct("file_hash", rsd).alias("approx_hashes"))
+    sketch = F.hll_sketch_agg("file_hash", F.lit(log_buckets))
+    return report.groupBy("source").agg(F.hll_sketch_estimate(sketch).alias("approx_hashes"))
 
 
 def export_dates(report: DataFrame) -> DataFrame:
