@@ -34,36 +34,26 @@ def first_text_per_key(cache: DataFrame, keys=("kind", "ticket_id"), seq="seq",
     return pick_per_key(cache, list(keys), [F.col(seq).asc()]).select(*keys, text)
 
 
-def number_in_order(df: DataFrame, key: str, num_buckets: int, descending: bool = False, start: int = 1,
+def number_in_order(df: DataFrame, key: str, block_width: int = 100_000, descending: bool = False, start: int = 1,
                     name: str = "row_no") -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... in the order of the unique numeric ``key``
+    """Number rows ``start``, ``start + 1``, ... in the order of the unique integer ``key``
     without a one-task window.
 
-    Approximate quantiles of ``key`` cut the rows into ``num_buckets`` key ranges of
-    similar size; the ``num_buckets - 1`` cut points are computed first (one pass,
-    a list bounded by the bucket count) and enter the plan as literals. Rows are
-    ranked inside their range by a window partitioned by range, and a range's
-    offset is the running total of the per-range counts, a table of at most
-    ``num_buckets`` rows. Every step is a deterministic function of the data, so
-    recomputing a lost partition gives the same numbers.
+    Keys fall into blocks of ``block_width`` consecutive values, so a block never holds
+    more rows than that. Rows are ranked inside their block, and a block's offset is the
+    running total of the counts before it: one row per block, whatever the row width.
     """
-    probs = [i / num_buckets for i in range(1, num_buckets)]
-    bounds = df.approxQuantile(key, probs, 1.0 / (10 * num_buckets)) if probs else []
-    below = F.lit(0)
-    for b in sorted(set(bounds)):
-        below = below + F.when(F.col(key) > F.lit(b), 1).otherwise(0)
-    bucket = (F.lit(num_buckets - 1) - below) if descending else below
-    ranged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"),
-    )
-    order = F.col(key).desc() if descending else F.col(key).asc()
-    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order))
-    # The offsets table has one row per range: a proven bound, so it is broadcast.
-    numbered = ranged.withColumn("_rank", rank).join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn(name, F.col("_off") + F.col("_rank") + F.lit(start - 1)).drop(
-        "_bucket", "_rank", "_off"
+    blocks = df.withColumn("_block", F.col(key) - F.pmod(F.col(key), F.lit(block_width))).repartition("_block")
+    # The count looks at a hash of the whole row, which is never NULL: both uses of the
+    # blocks then need the same columns, and Spark shuffles them once.
+    whole_row = F.xxhash64(*df.columns).between(-(2**63), 2**63 - 1)
+    counts = blocks.groupBy("_block").agg(F.count_if(whole_row).alias("_n"))
+    block_order = F.col("_block").desc() if descending else F.col("_block").asc()
+    earlier = Window.orderBy(block_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    key_order = F.col(key).desc() if descending else F.col(key).asc()
+    ranked = blocks.withColumn("_rank", F.row_number().over(Window.partitionBy("_block").orderBy(key_order)))
+    numbered = ranked.join(offsets, "_block")
+    return numbered.withColumn(name, F.col("_offset") + F.col("_rank") + F.lit(start - 1)).drop(
+        "_block", "_rank", "_offset"
     )

@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from opslens.config import DEFAULT_SITE, Site
+from opslens.session import run_folder
+from opslens.sources.store import VersionedTable
 from opslens.sources.tables import OpsTables
 
 SESSION_COLUMNS = ["principal", "session_start", "session_end", "hits"]
@@ -56,6 +59,13 @@ def group_access_audit(hits: DataFrame, accounts: DataFrame, domain: str, group_
     return joined.select("principal", "account", authorised.alias("authorised"))
 
 
+AUDIT_SCHEMA = StructType([
+    StructField("seq", IntegerType()),
+    StructField("account", StringType()),
+    StructField("outcome", StringType()),
+])
+
+
 def removal_requests(lines: DataFrame) -> DataFrame:
     """``(seq, account)`` request lines, verbatim."""
     return lines.select(F.col("line_no").alias("seq"), F.col("line").alias("account"))
@@ -141,10 +151,23 @@ def group_access_audit_job(spark, root, site: Site = DEFAULT_SITE):
     return group_access_audit(tables.portal_hits, tables.directory_accounts, site.domain, site.viewer_group_rdn)
 
 
-def account_removal_job(spark, root, site: Site = DEFAULT_SITE):
-    """Accounts remaining after the removal list."""
+def account_removal_job(spark, root, site: Site = DEFAULT_SITE, folder: str | None = None):
+    """Apply the removal list to the stored accounts; the accounts that remain.
+
+    ``folder`` (a new one by default) holds the account table, begun from the landed
+    directory, and the audit of each run. The audit is stored first, while the accounts
+    it judges by are still current.
+    """
     tables = OpsTables(spark, root)
-    return account_removal(tables.directory_accounts, removal_requests(tables.list_file(site.removals_file)))
+    requests = removal_requests(tables.list_file(site.removals_file))
+    folder = folder or run_folder(spark, "accounts")
+    stored = VersionedTable(spark, f"{folder}/accounts", tables.directory_accounts.schema)
+    audits = VersionedTable(spark, f"{folder}/removal_audit", AUDIT_SCHEMA)
+    version = stored.next_version()
+    accounts = stored.read() if version else tables.directory_accounts
+    audits.write(account_removal_audit(accounts, requests), version)
+    remaining = accounts.join(requests.select("account"), "account", "left_anti")
+    return stored.write(remaining, version).select("account", "display_name")
 
 
 def account_removal_audit_job(spark, root, site: Site = DEFAULT_SITE):

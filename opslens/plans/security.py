@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from opslens.config import DEFAULT_SITE, Site
 from opslens.functions.cleaning import as_timestamp, blank_to_null
@@ -18,6 +19,8 @@ from opslens.functions.text import marked_blocks, percent_encode, split_tokens
 from opslens.operators.keyed import one_per_key, pick_per_key
 from opslens.operators.lookup import fetch_missing
 from opslens.schemas import BLOCK_FIELDS, BLOCK_REQUIRED_WIDTH
+from opslens.session import run_folder
+from opslens.sources.store import BatchLog
 from opslens.sources.tables import OpsTables
 
 # Answer of the reputation page for a sample it has never seen.
@@ -34,6 +37,10 @@ URL_VERDICTS = {200: "Malicious", 204: "Good", 400: "Invalid", 401: "Key failure
 UNKNOWN_VERDICT = "Unknown"
 UNKNOWN_SOURCE = "Unknown"
 
+SCORE_SCHEMA = StructType(
+    [StructField("file_hash", StringType()), StructField("positives", IntegerType()),
+     StructField("total", IntegerType())]
+)
 REPORT_COLUMNS = ["source"] + BLOCK_FIELDS[1:] + ["export_file", "line_no"]
 
 
@@ -41,16 +48,19 @@ REPORT_COLUMNS = ["source"] + BLOCK_FIELDS[1:] + ["export_file", "line_no"]
 # Blocked files
 
 
-def land_block_exports(events: DataFrame) -> DataFrame:
-    """Valid block lines: no header, first ten fields present, '' turned into NULL."""
+def valid_blocks(events: DataFrame) -> DataFrame:
+    """Valid block lines, copies included: no header, first ten fields present, '' turned into NULL."""
     present = F.greatest(*[F.col(f).isNull() for f in BLOCK_FIELDS[:BLOCK_REQUIRED_WIDTH]]) == F.lit(False)
-    return (
-        one_per_key(events, ["export_file", "line_no"])
-        .where((F.col("line_no") != F.lit(1)) & present)
-        .select("export_file", "line_no", *[blank_to_null(f, ("",)).alias(f) for f in BLOCK_FIELDS])
+    return events.where((F.col("line_no") != F.lit(1)) & present).select(
+        "export_file", "line_no", *[blank_to_null(f, ("",)).alias(f) for f in BLOCK_FIELDS]
     )
 
 
+def land_block_exports(events: DataFrame) -> DataFrame:
+    """Valid block lines, each once however often its file was delivered."""
+    return one_per_key(valid_blocks(events), ["export_file", "line_no"])
+
+
 def file_source_map(lines: DataFrame) -> DataFrame:
     """File name to product label; the last line for a name wins, empty names dropped.
 
@@ -250,9 +260,9 @@ def triage(urls: DataFrame, verdicts: DataFrame) -> DataFrame:
     return urls.join(verdicts, "url", "left").select("url", "verdict")
 
 
-def mail_verdicts(flagged: DataFrame, triaged: DataFrame) -> DataFrame:
+def mail_verdicts(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per mail, each URL it lists once, with the URL's verdict."""
-    return flagged.select("message_id", "url").distinct().join(triaged, "url", "left").select(
+    return flagged.select("message_id", "url").distinct().join(verdicts, "url", "left").select(
         "message_id", "url", "verdict"
     )
 
@@ -321,8 +331,10 @@ def blocks_by_source_job(spark, root):
 
 
 def approx_hashes_by_source_job(spark, root):
-    """Approximate distinct hashes per product."""
-    return approx_hashes_by_source(blocked_files_report_job(spark, root))
+    """Approximate distinct hashes per product (a repeated line changes no distinct count)."""
+    tables = OpsTables(spark, root)
+    sources = file_source_map(tables.list_file(DEFAULT_SITE.sources_file))
+    return approx_hashes_by_source(attribute_blocks(valid_blocks(tables.block_events), sources))
 
 
 def detection_ratios_job(spark, root):
@@ -333,13 +345,26 @@ def detection_ratios_job(spark, root):
 def unscored_hashes_job(spark, root):
     """Blocked hashes still lacking a cacheable reputation answer."""
     tables = OpsTables(spark, root)
-    return unscored_hashes(land_block_exports(tables.block_events), detection_ratios(tables.fetched_pages))
+    return unscored_hashes(valid_blocks(tables.block_events), detection_ratios(tables.fetched_pages))
 
 
 def hash_scores_job(spark, root):
-    """The hash score table after scoring every blocked hash with a usable answer."""
+    """The score of every blocked hash with a usable answer."""
+    tables = OpsTables(spark, root)
+    return hash_scores(valid_blocks(tables.block_events), detection_ratios(tables.fetched_pages))
+
+
+def hash_score_update_job(spark, root, folder: str | None = None):
+    """Append the scores that the table in ``folder`` (a new one by default) lacks; the whole table.
+
+    A hash without a usable answer gets no row and is tried again by the next run.
+    """
     tables = OpsTables(spark, root)
-    return hash_scores(land_block_exports(tables.block_events), detection_ratios(tables.fetched_pages))
+    log = BatchLog(spark, folder or run_folder(spark, "hash-scores"), SCORE_SCHEMA)
+    unscored = blocked_hashes(valid_blocks(tables.block_events)).join(
+        log.read().select("file_hash"), "file_hash", "left_anti")
+    log.write(hash_scores(unscored, detection_ratios(tables.fetched_pages)), log.next_batch())
+    return log.read()
 
 
 def malicious_blocks_job(spark, root):
@@ -381,5 +406,4 @@ def url_triage_job(spark, root):
 def mail_verdicts_job(spark, root):
     """Per alert mail, its URLs with their verdicts."""
     tables = OpsTables(spark, root)
-    flagged = flagged_urls(tables.alert_mails)
-    return mail_verdicts(flagged, triage(distinct_urls(flagged), latest_verdicts(tables.fetched_pages)))
+    return mail_verdicts(flagged_urls(tables.alert_mails), latest_verdicts(tables.fetched_pages))

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from opslens.config import DEFAULT_SITE, Site
 from opslens.functions.cleaning import to_number
 from opslens.operators.keyed import pick_per_key
+from opslens.session import run_folder
+from opslens.sources.store import VersionedTable
 from opslens.sources.tables import OpsTables
 
 # Columns of the storage report, in page order.
@@ -149,6 +152,9 @@ def reclaim_totals_by_owner(targets: DataFrame) -> DataFrame:
 # Saved server sets
 
 
+FILTER_SCHEMA = StructType([StructField("filter_name", StringType()), StructField("vm", StringType())])
+
+
 def saved_filter_sets(lines: DataFrame, prefix: str = "filters/") -> DataFrame:
     """``(filter_name, vm)`` from list files under ``prefix``, one set per file.
 
@@ -318,14 +324,25 @@ def saved_filter_sets_job(spark, root, site: Site = DEFAULT_SITE):
     return saved_filter_sets(OpsTables(spark, root).list_lines, site.filters_prefix)
 
 
-def saved_filter_upsert_job(spark, root, site: Site = DEFAULT_SITE):
-    """Saved sets after the standing upsert requests."""
-    return saved_filter_upsert(saved_filter_sets_job(spark, root, site), filter_requests(spark, FILTER_UPSERTS))
+def saved_filter_table(spark, root, folder: str | None = None, site: Site = DEFAULT_SITE) -> VersionedTable:
+    """The stored server sets in ``folder`` (a new one by default), begun from the landed set files."""
+    table = VersionedTable(spark, folder or run_folder(spark, "saved-filters"), FILTER_SCHEMA)
+    if table.next_version() == 0:
+        table.write(saved_filter_sets_job(spark, root, site))
+    return table
+
+
+def saved_filter_upsert_job(spark, root, site: Site = DEFAULT_SITE, folder: str | None = None):
+    """Apply the standing upsert requests to the stored sets; their next version."""
+    table = saved_filter_table(spark, root, folder, site)
+    return table.write(saved_filter_upsert(table.read(), filter_requests(spark, FILTER_UPSERTS)))
 
 
-def saved_filter_delete_job(spark, root, site: Site = DEFAULT_SITE):
-    """Saved sets after the upserts and the standing deletions."""
-    return saved_filter_delete(saved_filter_upsert_job(spark, root, site), FILTER_DELETES)
+def saved_filter_delete_job(spark, root, site: Site = DEFAULT_SITE, folder: str | None = None):
+    """Apply the standing upserts, then the deletions, to the stored sets; their next version."""
+    folder = folder or run_folder(spark, "saved-filters")
+    upserted = saved_filter_upsert_job(spark, root, site, folder)
+    return saved_filter_table(spark, root, folder, site).write(saved_filter_delete(upserted, FILTER_DELETES))
 
 
 def saved_filter_disks_job(spark, root, site: Site = DEFAULT_SITE, name: str = "webfarm"):

@@ -29,7 +29,7 @@ from opslens.schemas import (
     TICKET_REQUIRED_WIDTH,
     TICKET_TIMESTAMP_FIELDS,
 )
-from opslens.sources.files import sink_text_lines
+from opslens.sources.files import delimited_line, sink_text_lines
 from opslens.sources.tables import OpsTables
 
 CLOSED_STATUSES = ("Resolved", "Closed")
@@ -145,6 +145,31 @@ def current_tickets(export: DataFrame) -> DataFrame:
     return picked.select(*_keyed_typed_fields(), as_timestamp("exported_at").alias("exported_at"))
 
 
+def newest_lines(landed: DataFrame) -> DataFrame:
+    """:func:`current_tickets` over lines already typed by :func:`land_ticket_exports`."""
+    order = [F.col(c).desc() for c in ("exported_at", "source_file", "line_no")]
+    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order).select(
+        *TICKET_FIELDS, "exported_at")
+
+
+def first_landed_lines(landed: DataFrame) -> DataFrame:
+    """:func:`first_landed_tickets` over lines already typed by :func:`land_ticket_exports`."""
+    order = [F.col(c).asc() for c in ("landed_at", "source_file", "line_no")]
+    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order).select(
+        *TICKET_FIELDS, "landed_at")
+
+
+def repeated_lines(landed: DataFrame, newest: bool = True) -> DataFrame:
+    """The typed lines that can never enter the ticket table, because another line of the
+    same file names the same ticket and goes before them (the last one if ``newest``)."""
+    lines = landed.select("source_file", "line_no", "ticket_id").where(F.col("ticket_id").isNotNull())
+    preferred = F.max("line_no") if newest else F.min("line_no")
+    repeated = lines.groupBy("source_file", "ticket_id").agg(
+        preferred.alias("_preferred"), F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > F.lit(1))
+    return lines.join(repeated, ["source_file", "ticket_id"]).where(
+        F.col("line_no") != F.col("_preferred")).select("source_file", "line_no", "ticket_id")
+
+
 def _keyed_typed_fields() -> list[Column]:
     """Typed fields with ``ticket_id`` taken from the picking key itself, so the table
     keeps the key's hash partitioning and later joins on ticket_id reuse it."""
@@ -375,33 +400,15 @@ def handoff_report(tickets: DataFrame, first_texts: DataFrame, links: DataFrame,
     )
 
 
-def delimited_field(c: Column, data_type: str) -> Column:
-    """A value as delimited-file text: NULL is empty, timestamps 'yyyy-MM-dd HH:mm:ss',
-    numbers plain, and each CR or LF inside a string one space."""
-    if data_type.startswith("timestamp"):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    elif data_type == "string":
-        text = F.translate(c, "\r\n", "  ")
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit(""))
-
-
-def delimited_lines(report: DataFrame, order_by: str, descending: bool = False, sep: str = "~",
-                    num_partitions: int | None = None) -> DataFrame:
+def delimited_lines(report: DataFrame, order_by: str, descending: bool = False, sep: str = "~") -> DataFrame:
     """Render ``report`` as numbered text lines: a header, then one line per row.
 
     Line numbers follow the numeric column ``order_by`` (unique per row) and are
     assigned without funnelling rows through one task.
     """
     header = sep.join(report.columns)
-    types = dict(report.dtypes)
-    body = report.select(
-        F.col(order_by).alias("_order"),
-        F.concat_ws(sep, *[delimited_field(F.col(c), types[c]) for c in report.columns]).alias("line"),
-    )
-    n = num_partitions or int(report.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = number_in_order(body, "_order", n, descending=descending, start=2, name="line_no")
+    body = report.select(F.col(order_by).alias("_order"), delimited_line(report, sep).alias("line"))
+    numbered = number_in_order(body, "_order", descending=descending, start=2, name="line_no")
     head = report.sparkSession.range(1).select(F.lit(1).cast("long").alias("line_no"), F.lit(header).alias("line"))
     return head.unionByName(numbered.select(F.col("line_no").cast("long"), "line"))
 

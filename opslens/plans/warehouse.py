@@ -2,17 +2,17 @@
 
 One sync computes every table's next state from the landed tables and the stored
 state, and writes each as a new version of a :class:`VersionedTable` under the
-warehouse folder, in order: feedback (full mode), rejects, tickets, descriptions,
-resolutions, links. Version ``n`` of a run is always computed from version
+warehouse folder, in order: feedback (full mode), rejects, typed lines, repeated
+lines, tickets, text cache, links. Version ``n`` of a run is always computed from version
 ``n - 1``, so a run stopped midway is restarted by running version ``n`` again.
 
 * ``full``: the ticket table is replaced by the newest export of every ticket; the
   resolution cache is refreshed (stale rows evicted, then filled); links are wiped
   and reloaded; feedback is replaced from the returned reports.
 * ``incremental``: only unseen ticket ids are inserted (first landing wins);
-  descriptions and resolutions are only added (a resolution whose stored
-  ``resolved_on`` differs is appended beside the old row); links are added only for
-  tickets holding none.
+  descriptions and resolutions are only added (one for another resolution time than
+  the cached ones is appended beside them, once); links are added only for tickets
+  holding none, as a daily load would have added them.
 
 Texts come from answered ticket pages, a table the caller supplies: the chosen
 answers of the fetch log, or the output of :func:`opslens.operators.lookup.fetch_missing`
@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opslens.config import DEFAULT_SITE, Site
-from opslens.operators.tables import append_new, key_duplicates
+from opslens.operators.lookup import answered
+from opslens.operators.tables import append_new
 from opslens.plans import caches, tickets
 from opslens.schemas import TICKET_FIELDS, ticket_field_type
+from opslens.session import run_folder
 from opslens.sources.store import VersionedTable
+from opslens.sources.tables import OpsTables
 
 TEXT_CACHE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -59,10 +62,17 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("ticket_id", T.StringType()),
 ])
-DUPLICATE_SCHEMA = T.StructType([
+REPEATED_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
     T.StructField("ticket_id", T.LongType()),
-    T.StructField("copies", T.LongType()),
+])
+LINE_SCHEMA = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampType()),
+    *[T.StructField(f, ticket_field_type(f)) for f in TICKET_FIELDS],
 ])
 
 
@@ -102,14 +112,15 @@ class TicketWarehouse:
         self.links = VersionedTable(spark, f"{self.root}/change_links", LINK_SCHEMA)
         self.feedback = VersionedTable(spark, f"{self.root}/feedback", FEEDBACK_SCHEMA)
         self.rejects = VersionedTable(spark, f"{self.root}/rejects", REJECT_SCHEMA)
-        self.duplicates = VersionedTable(spark, f"{self.root}/duplicate_ids", DUPLICATE_SCHEMA)
+        self.lines = VersionedTable(spark, f"{self.root}/typed_lines", LINE_SCHEMA)
+        self.repeated = VersionedTable(spark, f"{self.root}/repeated_lines", REPEATED_SCHEMA)
 
     # -- one step per table -------------------------------------------------
 
-    def _next_tickets(self, export: DataFrame, stored: DataFrame) -> DataFrame:
+    def _next_tickets(self, landed: DataFrame, stored: DataFrame) -> DataFrame:
         if self.mode == "full":
-            return tickets.current_tickets(export)
-        return append_new(stored, tickets.first_landed_tickets(export), "ticket_id")
+            return tickets.newest_lines(landed)
+        return append_new(stored, tickets.first_landed_lines(landed), "ticket_id")
 
     def _next_cache(self, cache: DataFrame, scope: DataFrame, pages: DataFrame) -> DataFrame:
         """Descriptions filled for uncached in-scope tickets; resolutions refreshed
@@ -128,7 +139,9 @@ class TicketWarehouse:
                 kept_res.select("ticket_id"), "ticket_id", "left_anti")
             kept = cache.where(F.col("kind") != F.lit("resolution")).unionByName(kept_res)
         else:
-            wanted = caches.resolution_worklist(scope, cache)
+            # Old rows stay, so a ticket that already has a text for its resolution time is done.
+            wanted = caches.resolution_worklist(scope, cache).join(
+                resolutions.select("ticket_id", "resolved_on"), ["ticket_id", "resolved_on"], "left_anti")
             kept = cache
         filled = wanted.join(caches.ticket_resolutions(pages), "ticket_id").where(F.col("resolution").isNotNull())
         new_rows = new_rows.unionByName(filled.select(
@@ -141,32 +154,64 @@ class TicketWarehouse:
         links = tickets.change_links(items, ticket_table, self.site.change_list_id)
         if self.mode == "full":
             return links
-        return stored.unionByName(links.join(stored.select("ticket_id"), "ticket_id", "left_anti"))
+        unlinked = links.join(stored.select("ticket_id"), "ticket_id", "left_anti")
+        return stored.unionByName(tickets.change_links_first_day(unlinked))
 
     # -- the sync -----------------------------------------------------------
 
     def sync(self, inputs: SyncInputs, version: int) -> dict[str, DataFrame]:
         """Compute and store every table's next state as ``version``; return them."""
-        before = version
         out = {}
         if self.mode == "full":
-            self.feedback.write(tickets.feedback_from_reports(inputs.report_rows), version)
-            out["feedback"] = self.feedback.read()
-        self.rejects.write(tickets.ticket_export_rejects(inputs.export), version)
-        landed = tickets.land_ticket_exports(inputs.export)
-        self.duplicates.write(
-            key_duplicates(landed.select("source_file", "ticket_id"), ["source_file", "ticket_id"]), version)
-
-        self.tickets.write(self._next_tickets(inputs.export, self.tickets.read(before=before)), version)
-        ticket_table = self.tickets.read()
+            out["feedback"] = self.feedback.write(tickets.feedback_from_reports(inputs.report_rows), version)
+        out["rejects"] = self.rejects.write(tickets.ticket_export_rejects(inputs.export), version)
+        landed = self.lines.write(tickets.land_ticket_exports(inputs.export), version)
+        out["typed_lines"] = landed
+        out["repeated_lines"] = self.repeated.write(
+            tickets.repeated_lines(landed, newest=self.mode == "full"), version)
+
+        ticket_table = self.tickets.write(self._next_tickets(landed, self.tickets.read(before=version)), version)
+        out["tickets"] = ticket_table
         scope = tickets.team_scope(ticket_table, inputs.team, self.site.team_group).select("ticket_id", "resolved_on")
 
-        cache = self.text_cache.read(before=before)
+        cache = self.text_cache.read(before=version)
         if version == 0 and inputs.seed_cache is not None:
             cache = inputs.seed_cache.select(*TEXT_CACHE_SCHEMA.fieldNames())
-        self.text_cache.write(self._next_cache(cache, scope, inputs.pages), version)
+        out["text_cache"] = self.text_cache.write(self._next_cache(cache, scope, inputs.pages), version)
 
-        self.links.write(self._next_links(inputs.change_items, ticket_table, self.links.read(before=before)), version)
-        out.update(tickets=ticket_table, text_cache=self.text_cache.read(), change_links=self.links.read(),
-                   rejects=self.rejects.read(), duplicate_ids=self.duplicates.read())
+        links = self._next_links(inputs.change_items, ticket_table, self.links.read(before=version))
+        out["change_links"] = self.links.write(links, version)
         return out
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of landed tables
+
+
+def sync_inputs(tables: OpsTables, site: Site = DEFAULT_SITE) -> SyncInputs:
+    """The inputs of a sync as they stand in a site's landed tables."""
+    return SyncInputs(
+        export=tables.ticket_export,
+        change_items=tables.change_items,
+        report_rows=tables.report_feedback,
+        pages=answered(tables.fetched_pages, "ticket", site.max_attempts),
+        team=tables.list_file(site.team_file).select(F.col("line").alias("member")),
+        seed_cache=tables.text_cache,
+    )
+
+
+def _sync_job(spark: SparkSession, root: str, mode: str, folder: str | None, site: Site) -> DataFrame:
+    warehouse = TicketWarehouse(spark, folder or run_folder(spark, f"ticket-warehouse-{mode}"), mode, site)
+    # The links are stored last, so their next version is also the one a stopped run left unfinished.
+    return warehouse.sync(sync_inputs(OpsTables(spark, root), site), warehouse.links.next_version())["tickets"]
+
+
+def full_sync_job(spark: SparkSession, root: str, folder: str | None = None, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Sync the full-refresh warehouse in ``folder`` (a new one by default); its ticket table."""
+    return _sync_job(spark, root, "full", folder, site)
+
+
+def incremental_sync_job(spark: SparkSession, root: str, folder: str | None = None,
+                         site: Site = DEFAULT_SITE) -> DataFrame:
+    """Sync the append-only warehouse in ``folder`` (a new one by default); its ticket table."""
+    return _sync_job(spark, root, "incremental", folder, site)

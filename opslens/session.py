@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,12 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs that
-    persist state put it under this folder; the library never falls back to a
-    machine-local folder.
+    persist state put it under this folder. Where it is unset, a session that runs in one
+    local process gets a new temporary folder; a cluster has to name a shared one.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="opslens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job state"

@@ -10,7 +10,7 @@ Parquet (the landed tables) and run every job on that.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,15 +88,20 @@ def scan_block_export(spark: SparkSession, paths) -> DataFrame:
 
 
 def scan_header_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """An inventory table whose columns the file's header names; every value a string."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(f"{root.rstrip('/')}/{name}.csv")
+    """An inventory table whose columns the file's header names; every value a string.
+
+    A backslash is an ordinary character (disks are named ``C:\\``), and quotes inside
+    quoted values are doubled.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+    return reader.option("escape", '"').csv(f"{root.rstrip('/')}/{name}.csv")
 
 
 def scan_text_cache(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """An ``(id, text)`` cache file in the cache table's shape, with its line order.
 
-    Cache writers of old left quotes inside text unescaped; such a field is read up
-    to its closing quote. A missing cache reads as empty. ``seq`` increases along
+    Reads what :func:`sink_quoted_csv` writes. Cache writers of old left quotes inside
+    text unescaped; such a field is read up to its closing quote. A missing cache reads as empty. ``seq`` increases along
     each file (one task reads a multi-line file, in order), so "first row per
     ticket" keeps its meaning.
     """
@@ -104,6 +109,8 @@ def scan_text_cache(spark: SparkSession, path: str, kind: str) -> DataFrame:
         raw = (
             spark.read.schema(TEXT_CACHE_CSV_SCHEMA)
             .option("multiLine", True)
+            .option("escape", '"')
+            .option("nullValue", NEVER_NULL)
             .option("unescapedQuoteHandling", "STOP_AT_CLOSING_QUOTE")
             .csv(path)
         )
@@ -174,23 +181,31 @@ def sink_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("quoteAll", True).option("escape", '"').csv(path)
 
 
+def _delimited_field(c: Column, data_type: str) -> Column:
+    """A value as delimited-file text: NULL is empty, timestamps 'yyyy-MM-dd HH:mm:ss',
+    numbers plain, and each CR or LF inside a string one space."""
+    if data_type.startswith("timestamp"):
+        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    elif data_type == "string":
+        text = F.translate(c, "\r\n", "  ")
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def delimited_line(df: DataFrame, sep: str = "~") -> Column:
+    """A row of ``df`` as one line: its values joined by ``sep``, never quoted or trimmed."""
+    return F.concat_ws(sep, *[_delimited_field(F.col(name), kind) for name, kind in df.dtypes])
+
+
 def sink_delimited_report(df: DataFrame, path: str, sep: str = "~") -> None:
-    """A header, then ``sep``-separated rows; NULL is an empty field.
+    """A header line, then one ``sep``-separated line per row.
 
-    Values are not trimmed and empty strings are not quoted (both are CSV writer
-    defaults that the options below switch off).
+    The header is the first part file and no other part repeats it, so the part files
+    concatenated in name order are the report, in the row order of ``df``.
     """
-    (
-        df.write.mode("overwrite")
-        .option("sep", sep)
-        .option("header", True)
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("quote", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    header = df.sparkSession.range(0, 1, 1, 1).select(F.lit(sep.join(df.columns)).alias("line"))
+    header.unionByName(df.select(delimited_line(df, sep).alias("line"))).write.mode("overwrite").text(path)
 
 
 def sink_text_lines(lines: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -8,9 +8,9 @@ cluster's shared checkpoint folder):
   own partition. Rewriting a partition for the same batch id replaces it, so a
   replayed micro-batch is idempotent, and readers can exclude the batch being
   written by partition pruning.
-* :class:`VersionedTable` - ``<path>/version=<n>/``: each version is a complete
-  table state; readers take the greatest committed version. Writing version ``n``
-  again rewrites the same state, so a stopped run can restart.
+* :class:`VersionedTable` - each version is a complete table state in a folder of its
+  own, listed in ``<path>/commits`` once it is whole; readers take the greatest listed
+  version. Writing version ``n`` again replaces it, so a stopped run can restart.
 * :class:`BucketedTable` - a keyed table in hash buckets where a merge writes new
   folders for the buckets it touches only (for frequent small merges).
 
@@ -19,41 +19,58 @@ All assume a single writer per folder.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table under ``path``, or None when nothing was ever stored there."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 class BatchLog:
     """An append-only table written one batch partition at a time.
 
-    With ``bucket`` (a Column over the row, e.g. a key range or a key hash), each
-    batch is further partitioned by bucket, and a reader that knows which buckets
-    it needs (``read(buckets=...)``) scans only those folders: looking up the keys
-    of a new batch then costs the buckets it touches, not the whole log.
+    With ``bucket`` (a non-NULL Column over the row, e.g. a key range, a key hash or a
+    date), each batch is further partitioned by it in folders ``<bucket_name>=<value>``,
+    and a reader that knows which buckets it needs (``read(buckets=...)``) scans only
+    those folders: looking up the keys of a new batch then costs the buckets it
+    touches, not the whole log.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, bucket: Column | None = None,
+                 bucket_name: str = "bucket"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.bucket = bucket
+        self.bucket = None if bucket is None else bucket.cast("string")
+        self.bucket_name = bucket_name
+        self.stored_schema = StructType(schema.fields + [StructField("batch_id", LongType())])
+        if bucket is not None:
+            self.stored_schema = self.stored_schema.add(bucket_name, StringType())
 
-    def buckets_of(self, rows: DataFrame) -> list:
+    def buckets_of(self, rows: DataFrame) -> list[str]:
         """The buckets ``rows`` fall in; at most one value per bucket reaches the driver."""
-        return [r[0] for r in rows.select(self.bucket.alias("bucket")).distinct().collect()]
+        return [r[0] for r in rows.select(self.bucket).distinct().collect()]
+
+    def next_batch(self) -> int:
+        """The id after the greatest stored one, for callers without batch ids of their own."""
+        df = _read_or_none(self.spark, self.path, self.stored_schema)
+        return 0 if df is None else df.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
 
-    def read(self, before: int | None = None, buckets: list | None = None) -> DataFrame:
+    def read(self, before: int | None = None, buckets: list[str] | None = None) -> DataFrame:
         """All rows, or those of batches before ``before`` (and in ``buckets``)."""
-        df = _read_or_none(self.spark, self.path)
+        df = _read_or_none(self.spark, self.path, self.stored_schema)
         if df is None:
             return self.spark.createDataFrame([], self.schema)
         if before is not None:
@@ -61,7 +78,7 @@ class BatchLog:
         if buckets is not None and self.bucket is not None:
             if not buckets:
                 return self.spark.createDataFrame([], self.schema)
-            df = df.where(F.col("bucket").isin(*buckets))
+            df = df.where(F.col(self.bucket_name).isin(*buckets))
         return df.select(*self.schema.fieldNames())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
@@ -71,32 +88,57 @@ class BatchLog:
         if self.bucket is None:
             out.write.mode("overwrite").parquet(target)
         else:
-            out.withColumn("bucket", self.bucket).write.mode("overwrite").partitionBy("bucket").parquet(target)
+            out.withColumn(self.bucket_name, self.bucket).write.mode("overwrite").partitionBy(
+                self.bucket_name).parquet(target)
+
+
+COMMIT_SCHEMA = StructType([
+    StructField("version", LongType()),
+    StructField("committed_at", LongType()),
+    StructField("folder", StringType()),
+])
 
 
 class VersionedTable:
-    """A table stored as numbered complete versions; the greatest one is current."""
+    """A table stored as numbered complete versions; the greatest committed one is current.
+
+    A version counts only once its row stands in the commit table, which is added after
+    all its files: one that a stopped run left half written is never read, and one
+    without rows is a state like any other.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _current(self, before: int | None = None):
+        commits = _read_or_none(self.spark, f"{self.path}/commits", COMMIT_SCHEMA)
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < F.lit(before))
+        return commits.orderBy(F.col("version").desc(), F.col("committed_at").desc()).first()
+
+    def next_version(self) -> int:
+        current = self._current()
+        return 0 if current is None else current.version + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The greatest version (below ``before`` when given); empty when none."""
-        df = _read_or_none(self.spark, self.path)
-        if df is None:
+        current = self._current(before)
+        if current is None:
             return self.spark.createDataFrame([], self.schema)
-        if before is not None:
-            df = df.where(F.col("version") < F.lit(before))
-        latest = df.select(F.max("version")).scalar()
-        return df.where(F.col("version") == latest).select(*self.schema.fieldNames())
-
-    def write(self, state: DataFrame, version: int) -> None:
-        """Store ``state`` as version ``version`` (rewriting it if it exists)."""
-        state.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/version={version}"
-        )
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{current.folder}")
+
+    def write(self, state: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``state`` as ``version`` (by default the next one) and return it as stored."""
+        version = self.next_version() if version is None else version
+        folder = f"version-{version}-{uuid.uuid4().hex}"
+        state.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{folder}")
+        commit = self.spark.createDataFrame([(version, time.time_ns(), folder)], COMMIT_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
 
 class BucketedTable:
@@ -132,34 +174,37 @@ class BucketedTable:
             bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
         return df.withColumn("bucket", bucket.cast("long"))
 
-    def _paths(self, before: int | None = None) -> list[str]:
-        return [f"{self.path}/data/batch_id={r.batch_id}/bucket={r.bucket}" for r in self._latest(before)]
-
-    def _latest(self, before: int | None):
-        df = _read_or_none(self.spark, f"{self.path}/manifest")
-        if df is None:
+    def _paths(self, before: int | None = None, buckets: list[int] | None = None) -> list[str]:
+        """The current folder of each bucket (of ``buckets`` when given)."""
+        written = _read_or_none(self.spark, self.manifest.path, self.manifest.stored_schema)
+        if written is None:
             return []
         if before is not None:
-            df = df.where(F.col("batch_id") < F.lit(before))
-        return df.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current table (or the state before batch ``before``)."""
-        paths = self._paths(before)
+            written = written.where(F.col("batch_id") < F.lit(before))
+        if buckets is not None:
+            written = written.where(F.col("bucket").isin(*buckets))
+        latest = written.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+        return [f"{self.path}/data/batch_id={r.batch_id}/bucket={r.bucket}" for r in latest.collect()]
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The current table (or the state before batch ``before``), or some of its buckets."""
+        paths = self._paths(before, buckets)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge(self, incoming: DataFrame, pick, batch_id: int) -> None:
         """Merge ``incoming`` into the touched buckets with ``pick`` (rows to keep per
-        key, applied to stored and incoming rows together) as batch ``batch_id``."""
-        fresh = self.bucket_of(incoming.select(*self.schema.fieldNames()))
-        touched = fresh.select("bucket").distinct()
-        # One row per bucket the batch touches, at most one per stored folder plus the
-        # batch's own: bounded by the bucket count, so it is broadcast.
-        stored = self.bucket_of(self.read(before=batch_id)).join(F.broadcast(touched), "bucket", "left_semi")
+        key, applied to stored and incoming rows together) as batch ``batch_id``.
+
+        Only the folders of buckets that ``incoming`` falls in are listed and read.
+        """
+        fresh = self.bucket_of(incoming.select(*self.schema.fieldNames())).persist()
+        touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
+        stored = self.bucket_of(self.read(before=batch_id, buckets=touched))
         merged = pick(stored.unionByName(fresh))
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.path}/data/batch_id={batch_id}"
         )
-        self.manifest.write(touched, batch_id)
+        self.manifest.write(self.spark.createDataFrame([(b,) for b in touched], self.manifest.schema), batch_id)
+        fresh.unpersist()

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from opslens.plans.security import (
     REPORT_COLUMNS,
+    SCORE_SCHEMA,
     attribute_blocks,
     blocked_hashes,
     detection_ratios,
@@ -27,6 +28,7 @@ from opslens.plans.security import (
     land_block_exports,
     latest_verdicts,
     triage,
+    valid_blocks,
 )
 from opslens.schemas import ALERT_MAILS_SCHEMA, BLOCK_EVENTS_SCHEMA
 from opslens.sources.store import BatchLog
@@ -34,17 +36,14 @@ from opslens.sources.store import BatchLog
 REPORT_SCHEMA = StructType(
     [StructField(c, StringType()) for c in REPORT_COLUMNS[:-1]] + [StructField("line_no", IntegerType())]
 )
-SCORE_SCHEMA = StructType(
-    [StructField("file_hash", StringType()), StructField("positives", IntegerType()),
-     StructField("total", IntegerType())]
-)
 TRIAGE_SCHEMA = StructType([StructField("url", StringType()), StructField("verdict", StringType())])
 
 
-def report_log(spark: SparkSession, path: str, buckets: int = 64) -> BatchLog:
-    """Attributed export lines, partitioned by a hash of the export file, so checking
-    a batch's files for earlier deliveries reads only their buckets."""
-    return BatchLog(spark, path, REPORT_SCHEMA, F.pmod(F.xxhash64("export_file"), F.lit(buckets)))
+def report_log(spark: SparkSession, path: str) -> BatchLog:
+    """Attributed export lines, partitioned by the export date in the file name, so checking
+    a batch's files for earlier deliveries reads only their dates."""
+    day = F.regexp_extract("export_file", r"([0-9]{8})", 1)
+    return BatchLog(spark, path, REPORT_SCHEMA, F.when(day == F.lit(""), F.lit("undated")).otherwise(day), "run_date")
 
 
 def read_block_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
@@ -85,12 +84,14 @@ def run_hash_reputation(stream: DataFrame, fetch_log: DataFrame, table_path: str
     A hash without a usable answer gets no row and is tried again when it recurs.
     """
     log = BatchLog(stream.sparkSession, table_path, SCORE_SCHEMA)
-    ratios = detection_ratios(fetch_log)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scored = log.read(before=batch_id).select("file_hash")
-        new_hashes = blocked_hashes(land_block_exports(batch)).join(scored, "file_hash", "left_anti")
-        log.write(hash_scores(new_hashes, ratios), batch_id)
+        new_hashes = blocked_hashes(valid_blocks(batch)).join(scored, "file_hash", "left_anti").persist()
+        # Only the pages of the new hashes are parsed.
+        pages = fetch_log.join(new_hashes, fetch_log.lookup_key == new_hashes.file_hash, "left_semi")
+        log.write(hash_scores(new_hashes, detection_ratios(pages)), batch_id)
+        new_hashes.unpersist()
 
     return _start(stream, merge, checkpoint, available_now)
 

@@ -70,3 +70,16 @@ def test_membership_uses_first_dn_component(spark):
            for r in ac.group_access_audit(hits, accounts, "CORP", "CN=Storage Viewers").collect()}
     assert got == {"CORP\\a": ("a", True), "LAB\\a": ("a", False), "a": (None, False),
                    "CORP\\b": ("b", False), "CORP\\": ("", False)}
+
+
+def test_removal_stores_accounts_and_audit_and_runs_twice(spark, root, tmp_path):
+    from opslens.sources.store import VersionedTable
+
+    folder = str(tmp_path / "accounts")
+    left = sorted(tuple(r) for r in ac.account_removal_job(spark, root, folder=folder).collect())
+    audit = VersionedTable(spark, f"{folder}/removal_audit", ac.AUDIT_SCHEMA)
+    assert sorted(tuple(r) for r in audit.read().collect()) == sorted(
+        tuple(r) for r in ac.account_removal_audit_job(spark, root).collect())
+    assert sorted(tuple(r) for r in ac.account_removal_job(spark, root, folder=folder).collect()) == left
+    # Every account of the list is gone by now.
+    assert audit.read().where("outcome <> 'error'").count() == 0

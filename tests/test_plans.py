@@ -32,7 +32,7 @@ def test_reports_do_not_depend_on_partition_count(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     results = []
     try:
-        for n in ("3", "17"):
+        for n in ("3", "2000"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
             results.append(sorted(tuple(r) for r in tickets.handoff_lines_job(spark, root).collect()))
     finally:
@@ -42,15 +42,33 @@ def test_reports_do_not_depend_on_partition_count(spark):
 
 @settings(max_examples=15, deadline=None)
 @given(keys=hs.sets(hs.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=300),
-       buckets=hs.integers(min_value=1, max_value=12), descending=hs.booleans())
-def test_numbering_follows_key_order(spark, keys, buckets, descending):
+       width=hs.sampled_from([1, 7, 1000, 10**11]), descending=hs.booleans())
+def test_numbering_follows_key_order(spark, keys, width, descending):
     df = spark.createDataFrame([(k,) for k in keys], "k long")
-    got = sorted((r.row_no, r.k) for r in number_in_order(df, "k", buckets, descending=descending).collect())
+    got = sorted((r.row_no, r.k) for r in number_in_order(df, "k", width, descending=descending).collect())
     want = sorted(keys, reverse=descending)
     assert [k for _, k in got] == want
     assert [n for n, _ in got] == list(range(1, len(keys) + 1))
 
 
+def test_rendering_lines_starts_no_job(spark):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("render-lines", "building the plan only")
+    try:
+        report = spark.range(100).select(F.col("id").alias("ticket_id"))
+        lines = tickets.delimited_lines(report, "ticket_id")
+        assert not tracker.getJobIdsForGroup("render-lines")
+        assert lines.count() == 101
+        assert tracker.getJobIdsForGroup("render-lines")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_mail_verdicts_read_the_mails_once(spark):
+    plan = security.mail_verdicts_job(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "alert_mails" in line for line in plan.splitlines()) == 1
+
+
 def test_pick_per_key_keeps_the_first_row_of_a_hot_key(spark):
     # One key holds a third of the rows.
     df = spark.range(3000).select(

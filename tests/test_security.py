@@ -136,3 +136,10 @@ def test_live_url_triage(spark):
     statuses = {"p=http%3A%2F%2Fa.example": 200, "p=http%3A%2F%2Fb.example": 204}
     got = {r.url: r.verdict for r in sc.triage_urls_live(mails, lambda k: (statuses[k], None), "p=").collect()}
     assert got == {"http://a.example": "Malicious", "http://b.example": "Good"}
+
+
+def test_score_table_grows_by_unscored_hashes_only(spark, root, tmp_path):
+    folder = str(tmp_path / "scores")
+    first = sorted(map(str, sc.hash_score_update_job(spark, root, folder).collect()))
+    assert first == sorted(map(str, sc.hash_scores_job(spark, root).collect()))
+    assert sorted(map(str, sc.hash_score_update_job(spark, root, folder).collect())) == first

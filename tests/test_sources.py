@@ -105,17 +105,36 @@ def test_dated_report_replaces_only_its_day(spark, tmp_path):
     assert got == [("a", date(2026, 1, 1)), ("c", date(2026, 1, 2))]
 
 
+def _joined_parts(folder):
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return "".join(open(os.path.join(folder, f), encoding="utf-8", newline="").read() for f in parts), len(parts)
+
+
 def test_delimited_outputs(spark, tmp_path):
-    df = spark.createDataFrame([(2, " b ", None), (1, "", "z")], "ticket_id long, a string, b string")
-    files.sink_delimited_report(df.orderBy("ticket_id"), str(tmp_path / "rep"))
-    text = "".join(open(os.path.join(tmp_path / "rep", f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(tmp_path / "rep")) if f.endswith(".csv"))
-    assert "ticket_id~a~b" in text and "2~ b ~" in text and "1~~z" in text
-    lines = tickets.delimited_lines(df, "ticket_id", descending=True, num_partitions=2)
+    df = spark.createDataFrame([(2, " b ", None), (1, "", "z"), (0, "a~b", 'say "x"\r\nC:\\')],
+                               "ticket_id long, a string, b string")
+    files.sink_delimited_report(df.repartition(3), str(tmp_path / "rep"))
+    text, parts = _joined_parts(tmp_path / "rep")
+    assert parts > 1 and text.startswith("ticket_id~a~b\n") and "\0" not in text
+    assert sorted(text.splitlines()[1:]) == ['0~a~b~say "x"  C:\\', "1~~z", "2~ b ~"]
+    lines = tickets.delimited_lines(df, "ticket_id", descending=True)
     files.sink_text_lines(lines, str(tmp_path / "lines"), partitions=2)
-    parts = sorted(f for f in os.listdir(tmp_path / "lines") if f.startswith("part-"))
-    body = "".join(open(os.path.join(tmp_path / "lines", f), encoding="utf-8").read() for f in parts)
-    assert body.splitlines() == ["ticket_id~a~b", "2~ b ~", "1~~z"]
+    text, _ = _joined_parts(tmp_path / "lines")
+    assert text.splitlines() == ["ticket_id~a~b", "2~ b ~", "1~~z", '0~a~b~say "x"  C:\\']
+
+
+def test_written_text_cache_reads_back(spark, tmp_path):
+    texts = {1: "ends in a backslash \\", 2: 'says "hi", twice', 3: "two\nlines", 4: 'C:\\"dir"'}
+    df = spark.createDataFrame([(str(k), v) for k, v in texts.items()], "ticket_id string, text string")
+    files.sink_quoted_csv(df.repartition(2), str(tmp_path / "cache"))
+    back = files.scan_text_cache(spark, str(tmp_path / "cache"), "description")
+    assert {r.ticket_id: r.text for r in back.collect()} == texts
+
+
+def test_header_csv_reads_disk_names_and_quotes(spark, tmp_path):
+    (tmp_path / "disks.csv").write_text('"Disk","Capacity","Note"\n"C:\\","40,960","the ""old"" one"\n', encoding="utf-8")
+    assert [tuple(r) for r in files.scan_header_csv(spark, str(tmp_path), "disks").collect()] == [
+        ("C:\\", "40,960", 'the "old" one')]
 
 
 def test_header_csv_keeps_every_value_as_text(spark, tmp_path):

@@ -96,3 +96,16 @@ def test_display_layout_upper_cases_and_blanks(spark):
     parts = _parts(spark, [("app1", "c:\\", "100", "1", "5", "prod", None)])
     (row,) = st.display_layout(st.storage_report(parts, "all")).collect()
     assert (row.vm, row.disk, row.tier, row.owner, row.free_pct) == ("APP1", "C:\\", "PROD", "", 5.0)
+
+
+def test_saved_sets_are_stored_and_repeated_requests_change_nothing(spark, root, tmp_path):
+    folder = str(tmp_path / "sets")
+    first = sorted(tuple(r) for r in st.saved_filter_upsert_job(spark, root, folder=folder).collect())
+    assert ("adhoc", "DC000004") in first
+    assert sorted(tuple(r) for r in st.saved_filter_upsert_job(spark, root, folder=folder).collect()) == first
+    left = st.saved_filter_delete_job(spark, root, folder=folder)
+    assert left.where("filter_name = 'finance'").count() == 0
+    table = st.saved_filter_table(spark, root, folder)
+    names = [r[0] for r in table.read().select("filter_name").distinct().collect()]
+    table.write(st.saved_filter_delete(table.read(), names))
+    assert st.saved_filter_table(spark, root, folder).read().count() == 0

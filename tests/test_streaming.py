@@ -1,10 +1,11 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from opslens.schemas import TICKET_EXPORT_SCHEMA, TICKET_FIELDS
-from opslens.sources.store import BatchLog
+from opslens.sources.store import BatchLog, VersionedTable
 from opslens.streaming import sessions, tickets as st
 
 
@@ -94,3 +95,26 @@ def test_bucketed_table_merges_touched_buckets_only(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read(before=1).collect()) == [(1, 1), (2, 1), (15, 1)]
     written = sorted(p.name for p in (tmp_path / "t" / "data" / "batch_id=1").iterdir() if p.name.startswith("bucket="))
     assert written == ["bucket=0"]
+    # A merge lists and reads only the folders of its own buckets.
+    assert len(table.read(buckets=[0]).inputFiles()) == 1 and len(table.read().inputFiles()) == 2
+
+
+def test_versioned_table_keeps_empty_states_and_skips_unfinished_ones(spark, tmp_path):
+    schema = spark.createDataFrame([], "k string").schema
+    table = VersionedTable(spark, str(tmp_path / "t"), schema)
+    assert table.read().count() == 0 and table.next_version() == 0
+    table.write(spark.createDataFrame([("a",)], schema))
+    table.write(spark.createDataFrame([], schema))
+    assert table.read().count() == 0 and table.next_version() == 2
+    assert table.read(before=1).count() == 1
+    # Files of a version whose write stopped before it was committed.
+    spark.createDataFrame([("half",)], schema).write.parquet(str(tmp_path / "t" / "version-2-stopped"))
+    assert table.read().count() == 0
+
+
+def test_batch_log_of_another_format_is_an_error(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_text("not a table")
+    log = BatchLog(spark, str(tmp_path / "log"), spark.createDataFrame([], "k string").schema)
+    with pytest.raises(Exception):
+        log.read().collect()

@@ -168,7 +168,7 @@ def test_delimited_lines_number_rows_in_order(spark):
         F.col("id").alias("ticket_id"),
         F.when(F.col("id") % 3 == 0, F.lit("a\r\nb")).alias("note"),
     )
-    lines = tk.delimited_lines(report, "ticket_id", descending=True, num_partitions=4).orderBy("line_no").collect()
+    lines = tk.delimited_lines(report, "ticket_id", descending=True).orderBy("line_no").collect()
     assert lines[0].line == "ticket_id~note"
     assert [r.line_no for r in lines] == list(range(1, 41))
     assert lines[1].line == "39~a  b"

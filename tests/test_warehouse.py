@@ -1,11 +1,13 @@
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from opslens.operators.lookup import answered
 from opslens.plans import caches, tickets
-from opslens.plans.warehouse import SyncInputs, TicketWarehouse
+from opslens.plans.warehouse import SyncInputs, TicketWarehouse, full_sync_job, incremental_sync_job
+from opslens.schemas import TICKET_EXPORT_SCHEMA, TICKET_FIELDS
 from opslens.sources.tables import OpsTables
 from tests.conftest import sf_dir
 
@@ -64,3 +66,70 @@ def test_restarting_a_version_rewrites_the_same_state(spark, small, tmp_path):
     a = _bag(wh.sync(_inputs(spark, small), 0)["tickets"])
     b = _bag(wh.sync(_inputs(spark, small), 0)["tickets"])
     assert a == b
+
+
+@pytest.mark.parametrize("job,single_step", [(full_sync_job, tickets.current_tickets_job),
+                                             (incremental_sync_job, tickets.first_landed_tickets_job)])
+def test_sync_jobs_store_every_table_and_repeat_without_change(spark, small, tmp_path, job, single_step):
+    folder = str(tmp_path / "wh")
+    wanted = _bag(single_step(spark, small))
+    assert _bag(job(spark, small, folder)) == wanted
+    wh = TicketWarehouse(spark, folder, "full" if job is full_sync_job else "incremental")
+    tables = [wh.lines, wh.repeated, wh.rejects, wh.tickets, wh.text_cache, wh.links]
+    before = [_bag(t.read().drop("seq")) for t in tables]
+    assert before[0] and before[2] and before[4] and before[5]
+    assert _bag(job(spark, small, folder)) == wanted
+    assert [_bag(t.read().drop("seq")) for t in tables] == before
+    assert wh.links.next_version() == 2
+
+
+DAY = datetime(2026, 3, 1)
+ITEM = "item_id long, list_id string, is_current int, ticket_ref double, status string, title string, modified_at timestamp_ntz"
+
+
+def _made_up_inputs(spark, wh, rows, items=(), cache=()):
+    """Inputs with tickets of one team member, made up for the test."""
+    export = []
+    for line_no, ticket_id, resolved_on in rows:
+        fields = {f: "x" for f in TICKET_FIELDS} | {"ticket_id": ticket_id, "resolved_on": resolved_on, "owner": "ann"}
+        export.append(("a.csv", line_no, DAY, DAY, *[fields[f] for f in TICKET_FIELDS]))
+    page = '<td id="fld_description">d</td></tr><td id="fld_resolution">fixed</td></tr>'
+    return SyncInputs(
+        export=spark.createDataFrame(export, TICKET_EXPORT_SCHEMA),
+        change_items=spark.createDataFrame(
+            [(i, wh.site.change_list_id, 1, ref, "s", "t", at) for i, ref, at in items], ITEM),
+        report_rows=spark.createDataFrame(
+            [], "report_file string, row_no int, ticket_id string, satisfaction string, comment string"),
+        pages=spark.createDataFrame([("1", page)], "lookup_key string, body string"),
+        team=spark.createDataFrame([("ann",)], "member string"),
+        seed_cache=spark.createDataFrame(
+            list(cache), "seq long, kind string, ticket_id long, text string, resolved_on timestamp_ntz"),
+    )
+
+
+def test_a_newly_resolved_ticket_gets_one_more_text_in_three_runs(spark, tmp_path):
+    wh = TicketWarehouse(spark, str(tmp_path / "wh"), "incremental")
+    inputs = _made_up_inputs(spark, wh, [(2, "1", "2026-02-02 10:00:00")],
+                             cache=[(1, "resolution", 1, "older", datetime(2026, 1, 1))])
+    for version in range(3):
+        cache = wh.sync(inputs, version)["text_cache"].where("kind = 'resolution'")
+        assert sorted((r.text, r.resolved_on) for r in cache.collect()) == [
+            ("fixed", datetime(2026, 2, 2, 10)), ("older", datetime(2026, 1, 1))]
+
+
+def test_incremental_links_are_those_of_the_first_day(spark, tmp_path):
+    wh = TicketWarehouse(spark, str(tmp_path / "wh"), "incremental")
+    items = [(7, 1.0, datetime(2026, 1, 1, 8)), (8, 1.0, datetime(2026, 1, 1, 9)), (9, 1.0, datetime(2026, 1, 2, 8))]
+    inputs = _made_up_inputs(spark, wh, [(2, "1", "--")], items)
+    for version in range(2):
+        assert sorted(r.change_id for r in wh.sync(inputs, version)["change_links"].collect()) == [7, 8]
+
+
+def test_tables_can_become_empty_and_repeated_ids_are_set_aside(spark, tmp_path):
+    wh = TicketWarehouse(spark, str(tmp_path / "wh"), "full")
+    first = wh.sync(_made_up_inputs(spark, wh, [(1, "TicketId", "x"), (2, "1", "--"), (3, "1", "--")],
+                                    [(7, 1.0, DAY)]), 0)
+    assert first["rejects"].count() == 1 and first["change_links"].count() == 1
+    assert [tuple(r) for r in first["repeated_lines"].collect()] == [("a.csv", 2, 1)]
+    wh.sync(_made_up_inputs(spark, wh, [(2, "1", "--")]), 1)
+    assert [t.read().count() for t in (wh.rejects, wh.links, wh.repeated, wh.tickets)] == [0, 0, 0, 1]
