@@ -136,8 +136,10 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         folder = f"version-{version}-{uuid.uuid4().hex}"
         state.select(*self.schema.fieldNames()).write.parquet(f"{self.path}/{folder}")
-        commit = self.spark.createDataFrame([(version, time.time_ns(), folder)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        commit = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("long").alias("version"), F.lit(time.time_ns()).alias("committed_at"),
+            F.lit(folder).alias("folder"))
+        commit.write.mode("append").parquet(f"{self.path}/commits")
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
 
 
@@ -206,5 +208,5 @@ class BucketedTable:
         merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.path}/data/batch_id={batch_id}"
         )
-        self.manifest.write(self.spark.createDataFrame([(b,) for b in touched], self.manifest.schema), batch_id)
+        self.manifest.write(fresh.select("bucket").distinct(), batch_id)
         fresh.unpersist()
