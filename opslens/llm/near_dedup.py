@@ -30,6 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from opslens.llm.bitmaps import value_filter
 from opslens.llm.graph import component_roots
@@ -42,9 +43,9 @@ ORDERS = 2  # each gives a bucket two leaders
 SIMILARITY = 0.8
 TEXT_BYTES = 2 << 20
 
-TEXT_SCHEMA = "doc_id long, row long, content binary, shingles int, words binary, sketch array<long>"
+TEXT_SCHEMA = "doc_id long, text_hash long, row long, content binary, shingles int, words binary, sketch array<long>"
 TEXT_ARROW = pa.schema([
-    ("doc_id", pa.int64()), ("row", pa.int64()), ("content", pa.binary()), ("shingles", pa.int32()),
+    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("row", pa.int64()), ("content", pa.binary()), ("shingles", pa.int32()),
     ("words", pa.binary()), ("sketch", pa.list_(pa.int64())),
 ])
 
@@ -133,7 +134,8 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sketches[k] = sketch
             words = [codes[a:b].tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.record_batch([
-                part.column("doc_id"), part.column("row"), pa.array([blake2b(w, digest_size=16).digest() for w in words]),
+                part.column("doc_id"), part.column("text_hash"), part.column("row"),
+                pa.array([blake2b(w, digest_size=16).digest() for w in words]),
                 pa.array(np.maximum(np.diff(ends) - SHINGLE + 1, 0), pa.int32()), pa.array(words, pa.binary()),
                 pa.array(sketches, pa.list_(pa.int64())),
             ], schema=TEXT_ARROW)
@@ -216,12 +218,14 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
-    """One row per document with its class: ``doc_id, class_id, class_size, kept``.
+    """One row per document with its class: ``doc_id, text_hash, class_id, class_size, kept``.
 
-    ``class_id`` is the smallest ``doc_id`` in the class, and the document that has it is kept; of rows equal in id
-    and text one is kept. Documents without near copies are classes of their own.
+    ``class_id`` is the smallest ``doc_id`` in the class (a missing id sorts first), and one document that has it is kept.
+    Documents without near copies are classes of their own. ``text_hash`` tells apart different texts under one id.
     """
-    rows = python_rows(documents).select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    rows = python_rows(documents).select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.monotonically_increasing_id().alias("row"), "text"
+    )
     texts = written(rows.mapInArrow(sketch_texts, TEXT_SCHEMA), "text-sketches")
     contents = written(
         texts.groupBy("content").agg(
@@ -238,20 +242,30 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         placed.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("first").alias("first")), "classes"
     )
     labels = written(placed.select("content", "root").join(classes, "root"), "class-labels")
-    return texts.select("doc_id", "row", "content").join(labels.drop("root"), "content").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
+    return texts.select("doc_id", "text_hash", "row", "content").join(labels.drop("root"), "content").select(
+        "doc_id", "text_hash", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept")
     )
 
 
 def one_per_class(documents: DataFrame) -> DataFrame:
-    """The documents without near copies of a kept one, all columns kept.
+    """One document of each near-duplicate class, all columns kept.
 
-    Rows that share the ``doc_id`` of a kept document stay, as do rows without an id.
+    A document is known by its id and text, so ids may be missing or repeated; of rows equal in both one at most stays.
+    Documents in a class of their own are not shuffled.
     """
-    by_id = near_duplicate_classes(documents).where("doc_id is not null").groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    dropped = written(by_id.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")), "dropped-documents")
-    maybe_dropped = value_filter(dropped, "dropped_id")
-    rows = documents.select(F.struct("*").alias("record"), F.col("doc_id").cast("long").alias("id"))
-    rows = rows.withColumn("maybe", maybe_dropped(F.col("id")))
-    kept = rows.where("maybe").join(dropped, F.col("id") == F.col("dropped_id"), "left_anti")
-    return rows.where(~F.col("maybe")).select("record.*").unionByName(kept.select("record.*"))
+    classes = near_duplicate_classes(documents).groupBy(F.struct("doc_id", "text_hash").alias("identity"))
+    thinned = written(
+        classes.agg(F.max("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1")
+        .select("identity", "kept", F.xxhash64("identity").alias("identity_hash")),
+        "thinned-documents",
+    )
+    maybe_thinned = value_filter(thinned, "identity_hash")
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    rows = documents.select(F.struct("*").alias("record"), identity.alias("identity"))
+    rows = rows.withColumn("maybe", maybe_thinned(F.xxhash64("identity")))
+    once = Window.partitionBy("identity").orderBy("identity")
+    left = (
+        rows.where("maybe").withColumn("place", F.row_number().over(once)).where("place = 1")
+        .join(thinned.where("not kept").select("identity"), "identity", "left_anti")
+    )
+    return rows.where(~F.col("maybe")).select("record.*").unionByName(left.select("record.*"))

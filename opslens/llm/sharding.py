@@ -26,16 +26,16 @@ def shuffled_shards(
     """Every document with its place: ``shard, slot, record``, where ``record`` is the whole row.
 
     Slots count from 0 in each shard without gaps. Nulls and repeated rows are records like any
-    other, and an empty table gives an empty result. The seed fixes the bucket of a record;
-    the order inside the buckets is drawn anew by each run, so write the result before reading it
-    twice.
+    other, and an empty table gives an empty result. The seed fixes the bucket of a record and
+    the order inside the buckets, so a task that runs again places its records as before.
+    Equal draws are ordered by the whole row, so columns of map type have to be left out or turned into arrays.
     """
     records = documents.select(
         F.struct("*").alias("record"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     )
     total = records.agg(F.sum(stored_size(F.col("record.text")))).first()[0] or 0
     buckets = total // bucket_bytes + 1
-    records = records.select("record", F.pmod("draw", F.lit(buckets)).alias("bucket"))
+    records = records.select("record", "draw", F.pmod("draw", F.lit(buckets)).alias("bucket"))
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     places = (
         records.groupBy("bucket").agg(F.count("*").alias("rows"))
@@ -43,14 +43,14 @@ def shuffled_shards(
                 F.sum("rows").over(Window.partitionBy()).alias("all_rows"))
     )
     orders = (
-        records.repartition(buckets, "bucket").groupBy("bucket").agg(F.collect_list("record").alias("records"))
+        records.repartition(buckets, "bucket").groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("draw", "record"))).alias("records"))
         .join(places.hint("shuffle_hash"), "bucket")
-        .select("before", "all_rows", F.posexplode(F.shuffle("records")).alias("index", "record"))
+        .select("before", "all_rows", F.posexplode(F.shuffle("records", seed)).alias("index", "drawn"))
     )
     shard = F.expr(f"({shards} * (before + index + 1) - 1) div all_rows")
     return (
         orders.withColumn("shard", shard)
-        .select(F.col("shard").cast("int"), F.expr(f"before + index - (shard * all_rows) div {shards}").alias("slot"), "record")
+        .select(F.col("shard").cast("int"), F.expr(f"before + index - (shard * all_rows) div {shards}").alias("slot"), "drawn.record")
     )
 
 
