@@ -5,10 +5,10 @@ repeats count. One sketch entry is made by hashing all labelled shingles, taking
 keeping them in the order in which they stand in the text. Two texts share an entry only if they share
 the shingles and their order, so entries agree for texts that are close in edit distance, not merely in content.
 
-Documents that share an entry meet in a bucket. Every member is compared with a few leaders of its bucket,
-not with every other member, so work grows with the bucket's size and not its square. Leaders are the first and
-last members in seeded orders that all buckets share, and a pair that shares many entries has many chances to
-meet directly or through a common relative.
+Documents that share an entry meet in a bucket. Every member is first compared with a few leaders of its bucket,
+which joins most copies into classes at a cost that grows with the bucket's size and not its square. Where a bucket
+then still holds several classes, the members outside its largest class are compared with all members of other
+classes, so no pair of a bucket is left out that could join two classes.
 
 A candidate pair is aligned: common labelled shingles are matched inside the band that the wanted similarity
 allows, and the longest run of matches in increasing order is the common part. A pair is linked if that part is at
@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,6 +42,9 @@ ENTRIES = 16
 ORDERS = 2  # each gives a bucket two leaders
 SIMILARITY = 0.8
 TEXT_BYTES = 2 << 20
+CROWD = 512  # members of a bucket that are compared at once with as many others
+CROWD_SHINGLES = 1 << 20
+COLUMNS = 4096  # shingles counted at once
 
 TEXT_SCHEMA = "doc_id long, text_hash long, row long, content binary, shingles int, words binary, sketch array<long>"
 TEXT_ARROW = pa.schema([
@@ -164,10 +167,10 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return common / (len(a) + len(b) - common)
 
 
-def candidate_pairs(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` of a bucket member and a leader, for ``row, shingles, sketch``.
+def shared_entries(sketched: DataFrame) -> DataFrame:
+    """The members of all buckets, ``row, shingles, entry, value, relatives``, for ``row, shingles, sketch``.
 
-    Pairs whose lengths rule out the wanted similarity are left out.
+    Pairs of neighbouring entries make finer buckets within those of the single entries, which come first.
     """
     following = F.concat(F.slice("sketch", 2, ENTRIES - 1), F.slice("sketch", 1, 1))
     pairs_of_entries = F.zip_with("sketch", following, lambda one, two: F.xxhash64(one, two))
@@ -180,7 +183,14 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     in_company = value_filter(counts, "value")
     shared = written(entries.where(in_company(F.col("value"))).join(counts, ["entry", "value"]), "shared-entries")
     met = written(shared.groupBy("row").agg(F.sum("members").alias("relatives")), "relatives")
-    shared = written(shared.join(met, "row").drop("members"), "shared-entries")
+    return written(shared.join(met, "row").drop("members"), "shared-entries")
+
+
+def candidate_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of a bucket member and a leader.
+
+    Pairs whose lengths rule out the wanted similarity are left out.
+    """
     leaders = [F.max(F.struct("relatives", "row", "shingles"))]
     leaders += [pick(F.struct(F.xxhash64("row", "entry"), "row", "shingles")) for pick in (F.min, F.max)]
     heads = shared.groupBy("entry", "value").agg(
@@ -195,13 +205,18 @@ def candidate_pairs(sketched: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts (``row, words``) align at the wanted similarity."""
-    members = written(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "candidates")
+def words_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``row, words`` of the given rows."""
+    members = written(rows.select("row").distinct(), "candidates")
     is_member = value_filter(members, "row")
-    words = written(
+    return written(
         texts.select("row", "words").where(is_member(F.col("row"))).join(members, "row", "left_semi"), "candidate-words"
     )
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts (``row, words``) align at the wanted similarity."""
+    words = words_of(pairs.select(F.explode(F.array("a", "b")).alias("row")), texts)
     both = (
         pairs.join(words.select(F.col("row").alias("a"), F.col("words").alias("words_a")), "a")
         .join(words.select(F.col("row").alias("b"), F.col("words").alias("words_b")), "b")
@@ -217,6 +232,96 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(similar("words_a", "words_b")).select("a", "b")
 
 
+def common_shingles(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many labelled shingles each text of ``first`` has in common with each of ``second``, in any order."""
+    sides = []
+    shared = np.intersect1d(np.concatenate(first), np.concatenate(second))
+    for texts in (first, second):
+        names, owner = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+        at = np.minimum(np.searchsorted(shared, names), max(0, len(shared) - 1))
+        known = shared[at] == names if len(shared) else np.zeros(len(names), bool)
+        order = np.argsort(at[known], kind="stable")
+        sides.append((owner[known][order], at[known][order]))
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, len(shared), COLUMNS):
+        held = []
+        for texts, (owner, at) in zip((first, second), sides):
+            a, b = np.searchsorted(at, [start, start + COLUMNS])
+            held.append(np.zeros((len(texts), min(COLUMNS, len(shared) - start)), np.float32))
+            held[-1][owner[a:b], at[a:b] - start] = 1
+        common += held[0] @ held[1].T
+    return common
+
+
+def joined_classes(crowd: pd.DataFrame) -> pd.DataFrame:
+    """Classes ``a, b`` with a similar pair between the ``outside`` members of a crowd and the others.
+
+    Only pairs with enough common shingles are aligned, and only while nothing has joined their classes yet.
+    """
+    outside, others = crowd[crowd["outside"]], crowd[~crowd["outside"]]
+    found: list[tuple[int, int]] = []
+    if len(outside) and len(others):
+        words = [[np.frombuffer(w, np.uint32) for w in side["words"]] for side in (outside, others)]
+        names = [[labelled(shingles_of(w)) for w in side] for side in words]
+        sizes = np.add.outer(*([len(n) for n in side] for side in names))
+        roots = [side["root"].to_numpy() for side in (outside, others)]
+        possible = common_shingles(*names) * (1 + SIMILARITY) >= SIMILARITY * sizes - 1e-3
+        above: dict[int, int] = {}
+
+        def top(root: int) -> int:
+            while root in above:
+                root = above[root]
+            return root
+
+        for i, j in np.argwhere(possible & np.not_equal.outer(*roots)).tolist():
+            a, b = top(int(roots[0][i])), top(int(roots[1][j]))
+            if a != b and aligned_similarity(words[0][i], words[1][j]) >= SIMILARITY:
+                above[max(a, b)] = min(a, b)
+                found.append((a, b))
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def class_links(shared: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of classes that members of one bucket join, though its leaders did not.
+
+    Buckets of one class need no comparison, nor do those of up to three members, where every pair has a leader. Both
+    the members outside the largest class and all members are dealt into parts, and every two parts meet in one task.
+    """
+    bucket = ["entry", "value"]
+    members = written(
+        shared.where(F.col("entry") < ENTRIES).join(roots.withColumnRenamed("node", "row"), "row", "left")
+        .select(*bucket, "row", "shingles", F.coalesce("root", "row").alias("root")),
+        "bucket-classes",
+    )
+    classes = members.groupBy(*bucket, "root").agg(F.count("*").alias("members"), F.sum("shingles").alias("shingles"))
+    crowds = (
+        classes.groupBy(*bucket)
+        .agg(F.sum("members").alias("members"), F.sum("shingles").alias("size"), F.max(F.struct("members", "shingles", "root")).alias("main"))
+        .where("members > 3 and main.members < members")
+        .select(
+            *bucket, F.col("main.root").alias("main"),
+            F.expr(f"1 + greatest(members div {CROWD}, size div {CROWD_SHINGLES})").alias("parts"),
+            F.expr(f"1 + greatest((members - main.members) div {CROWD}, (size - main.shingles) div {CROWD_SHINGLES})").alias("outside_parts"),
+        )
+    )
+    crowded = written(members.drop("shingles").join(written(crowds, "crowds"), bucket), "crowd-members")
+
+    def places(outside: bool) -> Column:
+        """The meetings of a member: its own part on one side with every part of the other side."""
+        own, other = ("outside_parts", "parts") if outside else ("parts", "outside_parts")
+        part = F.pmod(F.xxhash64("row"), F.col(own))
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), lambda met: F.struct(
+            F.lit(outside).alias("outside"), (part if outside else met).alias("outside_part"), (met if outside else part).alias("part")
+        ))
+
+    meetings = F.when(F.col("root") == F.col("main"), places(False)).otherwise(F.concat(places(False), places(True)))
+    return (
+        crowded.join(words_of(crowded, texts), "row").select(*bucket, "root", "words", F.explode(meetings).alias("at"))
+        .select(*bucket, "root", "words", "at.*").groupBy(*bucket, "outside_part", "part")
+        .applyInPandas(joined_classes, "a long, b long")
+    )
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row per document with its class: ``doc_id, text_hash, class_id, class_size, kept``.
 
@@ -234,9 +339,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         "text-contents",
     )
     sketched = texts.select("row", "shingles", "sketch").join(contents.select("row"), "row", "left_semi")
-    pairs = written(candidate_pairs(sketched), "candidate-pairs")
+    shared = shared_entries(sketched)
+    pairs = written(candidate_pairs(shared), "candidate-pairs")
     roots = written(component_roots(similar_pairs(pairs, texts)), "class-roots")
+    joined = component_roots(class_links(shared, roots, texts)).select(F.col("node").alias("root"), F.col("root").alias("lowest"))
     placed = contents.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    placed = placed.join(joined, "root", "left").withColumn("root", F.coalesce("lowest", "root"))
     placed = written(placed.select("content", "root", "copies", "first"), "class-members")
     classes = written(
         placed.groupBy("root").agg(F.sum("copies").alias("class_size"), F.min("first").alias("first")), "classes"
