@@ -153,7 +153,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     a, b = labelled(shingles_of(a)), labelled(shingles_of(b))
     if not len(a) or not len(b):
         return 0.0
-    band = (len(a) + len(b)) * (1 - least) / (1 + least)
+    band = (len(a) + len(b)) * (1 - least) / (1 + least) + 1e-6  # a whole number must not be rounded below itself
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band
     steps = at_b[near][np.argsort(at_a[near])]
