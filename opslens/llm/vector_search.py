@@ -42,13 +42,13 @@ def impact_segments(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield rows, dimensions, np.sign(vectors[rows, dimensions]) * (level + 0.5) * unit
 
 
-def possible_matches(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that include the k + 1 best vectors of every query."""
+def possible_matches(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) that include the k best vectors of every query, without the pairs marked in ``own``."""
     scores = np.zeros((len(queries), len(vectors)), np.float32)
     lengths = np.linalg.norm(queries, axis=1).astype(np.float32)[:, None]
     missing, asked = vectors.astype(np.float32), queries.astype(np.float32).T
     slack = 1e-5 * np.linalg.norm(missing, axis=1)  # rounding of 32-bit sums
-    best = min(k + 1, len(vectors))
+    best = min(k, len(vectors))
     possible = np.ones(scores.shape, bool)
     for rows, dimensions, impacts in impact_segments(vectors):
         if not len(rows):
@@ -60,11 +60,11 @@ def possible_matches(vectors: np.ndarray, queries: np.ndarray, k: int) -> tuple[
         unknown = lengths * (np.linalg.norm(missing, axis=1) + slack)
         if unknown.mean() > np.std(scores):
             continue
-        low = np.partition(scores - unknown, len(vectors) - best, axis=1)[:, len(vectors) - best]
+        low = np.partition(np.where(own, -np.inf, scores - unknown), len(vectors) - best, axis=1)[:, len(vectors) - best]
         possible = scores + unknown >= low[:, None]
         if possible.mean() <= FEW:
             break
-    return np.nonzero(possible)
+    return np.nonzero(possible & ~own)
 
 
 def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -72,7 +72,8 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     if not len(queries) or not len(block):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
     asked, vectors = np.stack(queries["vector"].to_numpy()), np.stack(block["vector"].to_numpy())
-    rows, columns = possible_matches(vectors, asked, k)
+    own = np.equal.outer(queries["vec_id"].to_numpy(), block["vec_id"].to_numpy())
+    rows, columns = possible_matches(vectors, asked, own, k)
     scores = np.concatenate([
         np.einsum("ij,ij->i", asked[rows[a : a + 65536]], vectors[columns[a : a + 65536]])
         for a in range(0, max(1, len(rows)), 65536)
@@ -80,7 +81,6 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     found = pd.DataFrame({
         "query_id": queries["vec_id"].to_numpy()[rows], "vec_id": block["vec_id"].to_numpy()[columns], "score": scores,
     })
-    found = found[found["query_id"] != found["vec_id"]]
     return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
 
 
