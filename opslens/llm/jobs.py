@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.dialogue import perspectives
 from opslens.llm.exact_dedup import duplicate_groups
+from opslens.llm.filter_audit import filter_audit
 from opslens.llm.mixing import mixed_documents
 from opslens.llm.near_dedup import near_duplicate_classes
 from opslens.llm.packing import packed_sequences
 from opslens.llm.quality import THRESHOLD, held_out, scored_documents, trained_network, training_labels
 from opslens.llm.secret_scan import scanned_documents
 from opslens.llm.sharding import shuffled_shards, stored_size
-from opslens.llm.tables import table
+from opslens.llm.tables import table, written
+from opslens.llm.vector_codes import coded_vectors, hex_code
 from opslens.llm.vector_search import top_matches
 
 
@@ -87,3 +91,19 @@ def top_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
 def dialogue_perspectives_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered for each of its participants as the assistant."""
     return perspectives(table(spark, folder, "conversations"))
+
+
+def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each vector with its error, the error of all vectors of its label, and a checksum of the codebooks."""
+    coded, codebooks = coded_vectors(table(spark, folder, "embeddings"))
+    codes = written(coded.select("record.vec_id", "record.label", hex_code(F.col("code")).alias("code"), "error"), "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    entries = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(entries).alias("codebooks_sha256")
+    )
+
+
+def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document filter removes, per source, in every order of the five filters."""
+    return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
