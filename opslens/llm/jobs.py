@@ -13,6 +13,7 @@ from opslens.llm.filter_audit import filter_audit
 from opslens.llm.mixing import mixed_documents
 from opslens.llm.near_dedup import near_duplicate_classes
 from opslens.llm.packing import packed_sequences
+from opslens.llm.passage_dedup import without_repeated_passages
 from opslens.llm.quality import THRESHOLD, held_out, scored_documents, trained_network, training_labels
 from opslens.llm.secret_scan import scanned_documents
 from opslens.llm.sharding import shuffled_shards, stored_size
@@ -107,3 +108,9 @@ def vector_codes_job(spark: SparkSession, folder: str) -> DataFrame:
 def filter_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """What each document filter removes, per source, in every order of the five filters."""
     return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat passages of earlier ones, with a checksum of the other words."""
+    left = without_repeated_passages(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
