@@ -14,8 +14,10 @@ A candidate pair is aligned: common labelled shingles are matched inside the ban
 allows, and the longest run of matches in increasing order is the common part. A pair is linked if that part is at
 least 0.8 of all shingles of both texts. Linked documents form classes.
 
-Words are lower-cased and separated by white space. Texts with the same words are copies, even when they are empty
-or null; texts under six words are only ever linked to their copies.
+Words are lower-cased and separated by white space; characters of scripts that are written without spaces, such as
+Chinese, count as one word each. Texts with the same words are copies, even when they are empty or null; texts under six
+words are only ever linked to their copies. Copies are known by a digest of all their words. The short word codes only
+serve to align texts that are compared.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ TEXT_BYTES = 2 << 20
 CROWD = 512  # members of a bucket that are compared at once with as many others
 CROWD_SHINGLES = 1 << 20
 COLUMNS = 4096  # shingles counted at once
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 TEXT_SCHEMA = "doc_id long, text_hash long, row long, content binary, shingles int, words binary, sketch array<long>"
 TEXT_ARROW = pa.schema([
@@ -59,10 +62,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit code for each word of the texts, and where each text's words end (with a leading 0)."""
+def plain_texts(texts: pa.Array) -> pa.Array:
+    """The texts as lower-cased words with one space between them."""
     texts = pc.utf8_lower(pc.fill_null(texts, ""))
-    words = pc.split_pattern_regex(pc.ascii_trim_whitespace(texts), r"[ \t\n\v\f\r]+")
+    unspaced = pc.match_substring_regex(texts, UNSPACED)
+    if pc.any(unspaced).as_py():
+        texts = pc.replace_with_mask(texts, unspaced, pc.replace_substring_regex(texts.filter(unspaced), f"({UNSPACED})", r" \1 "))
+    return pc.replace_substring_regex(pc.ascii_trim_whitespace(texts), r"[ \t\n\v\f\r]+", " ")
+
+
+def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit code for each word of plain texts, and where each text's words end (with a leading 0)."""
+    words = pc.split_pattern(texts, " ")
     coded = words.flatten().dictionary_encode()
     distinct = coded.dictionary.to_numpy(zero_copy_only=False)
     codes = pd.util.hash_array(distinct.astype(object), categorize=False).astype(np.uint32)
@@ -130,15 +141,17 @@ def sketch_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if first == last:
                 continue
             part = batch.slice(first, last - first)
-            codes, ends = word_codes(part.column("text"))
+            plain = plain_texts(part.column("text"))
+            codes, ends = word_codes(plain)
             found, texts = order_sketches(codes, ends)
             sketches: list = [[]] * (last - first)
             for k, sketch in zip(texts, found):
                 sketches[k] = sketch
             words = [codes[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+            contents = [blake2b(text, digest_size=16).digest() for text in plain.cast(pa.binary()).to_pylist()]
             yield pa.record_batch([
                 part.column("doc_id"), part.column("text_hash"), part.column("row"),
-                pa.array([blake2b(w, digest_size=16).digest() for w in words]),
+                pa.array(contents, pa.binary()),
                 pa.array(np.maximum(np.diff(ends) - SHINGLE + 1, 0), pa.int32()), pa.array(words, pa.binary()),
                 pa.array(sketches, pa.list_(pa.int64())),
             ], schema=TEXT_ARROW)
