@@ -9,12 +9,12 @@ hash or URL is looked up once, and "not found" answers are cached like scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from opslens.config import DEFAULT_SITE, Site
-from opslens.functions.cleaning import as_timestamp, blank_to_null
+from opslens.functions.cleaning import as_timestamp, blank_to_null, strict_datetime
 from opslens.functions.text import marked_blocks, percent_encode, split_tokens
 from opslens.operators.keyed import one_per_key, pick_per_key
 from opslens.operators.lookup import fetch_missing
@@ -128,29 +128,28 @@ def detection_ratios(pages: DataFrame) -> DataFrame:
     """Parse each non-empty hash page into positives, total and whether it may be cached.
 
     "Not seen" pages give NULL counts and are cacheable. Pages without the ratio cell,
-    with a cell of 100 or more characters, or not of the form ``<int> / <int>`` give
-    NULL counts and are not cacheable.
+    with a cell that does not end or has 100 or more characters, or not of the form
+    ``<int> / <int>`` give NULL counts and are not cacheable.
     """
     body = F.col("body")
     not_seen = F.instr(body, NOT_SEEN_PHRASE) > 0
     label_at = F.instr(body, RATIO_LABEL)
     after_label = F.substr(body, label_at + F.lit(len(RATIO_LABEL)))
     gt_at = F.instr(after_label, ">")
-    cell = F.btrim(F.substring_index(F.substr(after_label, gt_at + F.lit(1)), RATIO_CELL_END, 1),
-                   F.lit(" \t\r\n\f\u000b"))
-    cell = F.when((label_at > 0) & (gt_at > 0), cell)
+    rest = F.substr(after_label, gt_at + F.lit(1))
+    cell = F.btrim(F.substring_index(rest, RATIO_CELL_END, 1), F.lit(" \t\r\n\f\u000b"))
+    cell = F.when((label_at > 0) & (gt_at > 0) & (F.instr(rest, RATIO_CELL_END) > 0), cell)
     well_formed = (F.length(cell) < F.lit(MAX_RATIO_CELL)) & cell.rlike(r"\A[0-9]+ / [0-9]+\z")
-    ok = F.coalesce(well_formed, F.lit(False)) & ~not_seen
-    positives = F.when(ok, F.split_part(cell, F.lit(" / "), F.lit(1)).try_cast("int"))
-    total = F.when(ok, F.split_part(cell, F.lit(" / "), F.lit(2)).try_cast("int"))
+    positives, total = (F.split_part(cell, F.lit(" / "), F.lit(k)).try_cast("int") for k in (1, 2))
+    ok = F.coalesce(well_formed & positives.isNotNull() & total.isNotNull(), F.lit(False)) & ~not_seen
     return pages.where(
         (F.col("kind") == F.lit("hash")) & F.coalesce(body != F.lit(""), F.lit(False))
     ).select(
         "fetch_id",
         F.col("lookup_key").alias("file_hash"),
         as_timestamp("fetched_at").alias("fetched_at"),
-        positives.alias("positives"),
-        total.alias("total"),
+        F.when(ok, positives).alias("positives"),
+        F.when(ok, total).alias("total"),
         (not_seen | ok).alias("cacheable"),
     )
 
@@ -204,6 +203,55 @@ def blocks_by_computer(report: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def block_time(event_time: Column) -> Column:
+    """A valid 'MM/dd/yyyy HH:mm:ss' text as timestamp_ntz, else NULL."""
+    parts = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9:]{8})\z"
+    return F.when(event_time.rlike(parts), strict_datetime(F.regexp_replace(event_time, parts, "$3-$1-$2 $4")))
+
+
+def file_outbreaks(blocks: DataFrame, scores: DataFrame) -> DataFrame:
+    """How fast each blocked file spread: ``file_hash, first_seen, last_seen, computers, peak_computers, peak_start, positives``.
+
+    ``peak_computers`` is the greatest number of computers that blocked the file within 24 hours from one of its events,
+    and ``peak_start`` the first event from which that many did. Rows without a hash, a computer or a valid time don't count.
+
+    A computer counts for a window that starts at t if it has an event in [t, t + 24 hours), so for all t in a span that
+    ends at the event. Its spans are cut at its own event before, so that they never overlap. Computers in a window are
+    then spans around its start: a running total of beginning and ending spans. Spans are cut at midnight as well, which
+    lets each day of a file be totalled on its own, over at most one row per second.
+    """
+    day = 24 * 3600
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    events = blocks.select(
+        "file_hash", F.upper("computer_name").alias("computer"),
+        F.timestamp_diff("SECOND", origin, block_time(F.col("event_time"))).alias("at"),
+    ).dropna().distinct()
+    before = F.lag("at").over(Window.partitionBy("file_hash", "computer").orderBy("at"))
+    spans = events.withColumn("before", before).select(
+        "file_hash", "at", F.col("before").isNull().cast("int").alias("new"), F.greatest(F.col("at") - day, "before").alias("after"))
+    last_day = F.floor(F.col("at") / day)
+    days = F.sequence(F.floor((F.col("after") + 1) / day), last_day)
+    begins = F.transform(days, lambda d: F.struct(
+        d.alias("day"), F.greatest(F.col("after"), d * day - 1).alias("at"), F.lit(1).alias("change"), F.lit(0).alias("new"), F.lit(False).alias("event")))
+    ends = F.struct(last_day.alias("day"), F.col("at"), F.lit(-1).alias("change"), F.col("new"), F.lit(True).alias("event"))
+    steps = spans.select("file_hash", F.explode(F.concat(begins, F.array(ends))).alias("step")).select("file_hash", "step.*")
+    seconds = steps.groupBy("file_hash", "day", "at").agg(
+        F.sum("change").alias("change"), F.sum("new").alias("new"), F.max("event").alias("event"))
+    earlier = Window.partitionBy("file_hash", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    windows = seconds.withColumn("computers", F.sum("change").over(earlier)).where("event")
+    peaks = windows.groupBy("file_hash").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.sum("new").alias("computers"),
+        F.max(F.struct("computers", (-F.col("at")).alias("before"))).alias("peak"))
+
+    def moment(seconds: Column) -> Column:
+        return F.timestamp_add("SECOND", seconds, origin)
+
+    return peaks.join(scores.select("file_hash", "positives"), "file_hash", "left").select(
+        "file_hash", moment(F.col("first")).alias("first_seen"), moment(F.col("last")).alias("last_seen"), "computers",
+        F.col("peak.computers").alias("peak_computers"), moment(-F.col("peak.before")).alias("peak_start"), "positives",
+    )
+
+
 # ---------------------------------------------------------------------------
 # URL triage
 
@@ -377,6 +425,11 @@ def blocks_by_computer_job(spark, root):
     return blocks_by_computer(blocked_files_report_job(spark, root), hash_scores_job(spark, root))
 
 
+def file_outbreaks_job(spark, root):
+    """The spread of every blocked file (a repeated line changes nothing)."""
+    return file_outbreaks(valid_blocks(OpsTables(spark, root).block_events), hash_scores_job(spark, root))
+
+
 def flagged_urls_job(spark, root):
     """URL tokens listed in alert mails."""
     return flagged_urls(OpsTables(spark, root).alert_mails)

@@ -55,12 +55,13 @@ hash_pages AS (
 cells AS (
   SELECT *, substr(body, label_at + 25) AS after_label FROM hash_pages),
 cells2 AS (
-  SELECT *, CASE WHEN label_at > 0 AND strpos(after_label, '>') > 0 THEN
+  SELECT *, CASE WHEN label_at > 0 AND regexp_matches(after_label, '>(.|\n)*</td>') THEN
               trim(split_part(substr(after_label, strpos(after_label, '>') + 1), '</td>', 1),
                    ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) END AS cell
   FROM cells),
 checked AS (
-  SELECT *, NOT not_seen AND coalesce(length(cell) < 100 AND regexp_full_match(cell, '[0-9]+ / [0-9]+'), false) AS ok
+  SELECT *, NOT not_seen AND coalesce(length(cell) < 100 AND regexp_full_match(cell, '[0-9]+ / [0-9]+')
+              AND greatest(TRY_CAST(split_part(cell, ' / ', 1) AS HUGEINT), TRY_CAST(split_part(cell, ' / ', 2) AS HUGEINT)) < 2**31, false) AS ok
   FROM cells2),
 ratios AS (
   SELECT fetch_id, file_hash, fetched_at,
@@ -143,3 +144,22 @@ SELECT l.computer_name, count(*) AS events, count(DISTINCT l.file_hash) AS hashe
        count(DISTINCT CASE WHEN c.positives > 0 THEN l.file_hash END) AS flagged_hashes
 FROM landed l LEFT JOIN scores c ON l.file_hash = c.file_hash
 GROUP BY l.computer_name"""
+
+# Every event begins a window, in which the computers of all later events within 24 hours are counted.
+FILE_OUTBREAKS_SQL = "WITH " + _SCORES + r""",
+seen AS (
+  SELECT DISTINCT file_hash, upper(computer_name) AS computer, try_strptime(event_time, '%m/%d/%Y %H:%M:%S') AS seen_at
+  FROM landed WHERE file_hash IS NOT NULL AND computer_name IS NOT NULL
+    AND regexp_full_match(event_time, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+events AS (SELECT * FROM seen WHERE seen_at IS NOT NULL),
+windows AS (
+  SELECT s.file_hash, s.seen_at, count(DISTINCT e.computer) AS computers
+  FROM (SELECT DISTINCT file_hash, seen_at FROM events) s
+  JOIN events e ON e.file_hash = s.file_hash AND e.seen_at >= s.seen_at AND e.seen_at < s.seen_at + INTERVAL 24 HOUR GROUP BY ALL),
+peaks AS (
+  SELECT DISTINCT ON (file_hash) file_hash, computers AS peak_computers, seen_at AS peak_start FROM windows
+  ORDER BY file_hash, computers DESC, seen_at)
+SELECT file_hash, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(DISTINCT computer) AS computers,
+       any_value(peak_computers) AS peak_computers, any_value(peak_start) AS peak_start, any_value(positives) AS positives
+FROM events JOIN peaks USING (file_hash) LEFT JOIN scores USING (file_hash) GROUP BY file_hash
+"""

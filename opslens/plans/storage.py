@@ -352,6 +352,33 @@ def saved_filter_disks_job(spark, root, site: Site = DEFAULT_SITE, name: str = "
                               name, site.free_pct_threshold)
 
 
+def disk_full_forecast(parts: DataFrame) -> DataFrame:
+    """When each disk of the latest inventory will be full if its free space goes on changing as it has so far.
+
+    Returns ``vm, disk, points, free_mb, mb_per_day, full_in_days``. The pace is the slope of the least-squares line through a
+    disk's free space in all snapshots, 0 when below a millionth of a megabyte a day. Spark merges the line's centred
+    sums from partial ones, so no disk's snapshots are gathered. Only disks that lose space get a ``full_in_days``.
+    """
+    days = F.timestamp_diff("SECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("snapshot_at").cast("timestamp_ntz")) / 86400
+    latest = F.col("snapshot_at") == parts.select(F.max("snapshot_at")).scalar()
+    points = parts.select(F.upper("vm").alias("vm"), "disk", to_number("free_mb").alias("free"), days.alias("days"), latest.alias("latest"))
+    pace = F.when(F.abs("slope") < 1e-6, F.lit(0.0)).otherwise(F.col("slope"))
+    return (
+        points.groupBy("vm", "disk").agg(
+            F.count("free").alias("points"), F.min(F.when(F.col("latest"), F.col("free"))).alias("free_mb"),
+            F.when(F.min(F.when(F.col("free").isNotNull(), F.col("days"))) < F.max(F.when(F.col("free").isNotNull(), F.col("days"))),
+                   F.regr_slope("free", "days")).alias("slope"),
+            F.max("latest").alias("current"))
+        .where("current").select("vm", "disk", "points", "free_mb", pace.alias("mb_per_day"))
+        .withColumn("full_in_days", F.when(F.col("mb_per_day") < 0, F.col("free_mb") / -F.col("mb_per_day")))
+    )
+
+
+def disk_full_forecast_job(spark, root):
+    """When each disk will be full at the pace of all inventory snapshots."""
+    return disk_full_forecast(OpsTables(spark, root).vm_partitions)
+
+
 def disk_free_trend_job(spark, root):
     """Free-space trend of every disk across inventory snapshots."""
     return disk_free_trend(OpsTables(spark, root).vm_partitions)

@@ -113,3 +113,22 @@ SELECT name, split_part(message, '!', 1) AS category, min(snapshot_at) AS first_
        max(snapshot_at) AS last_seen, count(DISTINCT snapshot_at) AS snapshots,
        max(snapshot_at) = (SELECT max(snapshot_at) FROM vm_health) AS open_now
 FROM vm_health GROUP BY name, split_part(message, '!', 1)"""
+
+# The slope is computed from its definition, around each disk's means.
+DISK_FULL_FORECAST_SQL = """
+WITH points AS (
+  SELECT upper(vm) AS vm, disk, snapshot_at, TRY_CAST(replace(free_mb, ',', '') AS DOUBLE) AS free_mb,
+         epoch(snapshot_at) / 86400.0 AS day FROM vm_partitions),
+means AS (SELECT vm, disk, avg(day) AS mean_day, avg(free_mb) AS mean_free FROM points WHERE free_mb IS NOT NULL GROUP BY ALL),
+lines AS (
+  SELECT vm, disk, count(*) AS points, CASE WHEN count(DISTINCT day) > 1 THEN
+           sum((day - mean_day) * (free_mb - mean_free)) / sum((day - mean_day) ** 2) END AS slope
+  FROM points JOIN means USING (vm, disk) WHERE free_mb IS NOT NULL GROUP BY ALL),
+latest AS (
+  SELECT vm, disk, min(free_mb) AS free_mb FROM points
+  WHERE snapshot_at = (SELECT max(snapshot_at) FROM vm_partitions) GROUP BY ALL),
+paced AS (
+  SELECT vm, disk, coalesce(points, 0) AS points, free_mb, CASE WHEN abs(slope) < 0.000001 THEN 0 ELSE slope END AS mb_per_day
+  FROM latest LEFT JOIN lines USING (vm, disk))
+SELECT *, CASE WHEN mb_per_day < 0 THEN free_mb / -mb_per_day END AS full_in_days FROM paced
+"""

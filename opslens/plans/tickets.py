@@ -123,10 +123,11 @@ def ticket_export_rejects(export: DataFrame) -> DataFrame:
     )
 
 
-def _valid_raw(export: DataFrame) -> DataFrame:
-    return export.where(rejection_reason().isNull()).withColumn(
-        "_ticket_id", digits_to_long("ticket_id")
-    ).where(F.col("_ticket_id").isNotNull())
+def valid_lines(export: DataFrame, known_ids: bool = True) -> DataFrame:
+    """Valid raw lines, copies included, with ``_ticket_id`` as a number; without ``known_ids`` also those whose id is
+    too large for one."""
+    lines = export.where(rejection_reason().isNull()).withColumn("_ticket_id", digits_to_long("ticket_id"))
+    return lines.where(F.col("_ticket_id").isNotNull()) if known_ids else lines
 
 
 def current_tickets(export: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def current_tickets(export: DataFrame) -> DataFrame:
     Only the winning line per ticket is typed.
     """
     picked = pick_per_key(
-        _valid_raw(export),
+        valid_lines(export),
         ["_ticket_id"],
         [F.col("exported_at").desc(), F.col("source_file").desc(), F.col("line_no").desc()],
     )
@@ -182,7 +183,7 @@ def first_landed_tickets(export: DataFrame) -> DataFrame:
     Ordered by landed_at, then source_file, then line_no, all ascending.
     """
     picked = pick_per_key(
-        _valid_raw(export),
+        valid_lines(export),
         ["_ticket_id"],
         [F.col("landed_at").asc(), F.col("source_file").asc(), F.col("line_no").asc()],
     )

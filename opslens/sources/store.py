@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from opslens.session import run_folder
+
 
 def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The table under ``path``, or None when nothing was ever stored there."""
@@ -38,6 +40,16 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFra
         return None
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` under the shared checkpoint folder and read back.
+
+    For results that a job uses more than once: they are computed once, and a lost executor costs its own tasks only.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class BatchLog:
     """An append-only table written one batch partition at a time.
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opslens.functions.cleaning import as_timestamp
 from opslens.operators.keyed import pick_per_key
-from opslens.plans.tickets import _valid_raw, distinct_lines, typed_fields
+from opslens.plans.tickets import valid_lines, distinct_lines, typed_fields
 from opslens.schemas import TICKET_EXPORT_SCHEMA, TICKET_FIELDS
 from opslens.sources.store import BatchLog, BucketedTable
 
@@ -46,7 +46,7 @@ def read_export_stream(spark: SparkSession, path: str, files_per_batch: int = 16
 
 def _typed_lines(batch: DataFrame) -> DataFrame:
     """Valid lines of a batch, each once, with typed fields and landing metadata."""
-    valid = _valid_raw(distinct_lines(batch))
+    valid = valid_lines(distinct_lines(batch))
     return valid.select(
         "source_file", "line_no",
         as_timestamp("exported_at").alias("exported_at"),

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ CASES = {
     "url_triage": (sc.url_triage_job, sql.URL_TRIAGE_SQL),
     "mail_url_verdicts": (sc.mail_verdicts_job, sql.MAIL_URL_VERDICTS_SQL),
     "blocks_by_computer": (sc.blocks_by_computer_job, sql.BLOCKS_BY_COMPUTER_SQL),
+    "file_outbreaks": (sc.file_outbreaks_job, sql.FILE_OUTBREAKS_SQL),
 }
 
 
@@ -33,7 +34,7 @@ def test_matches_reference_sql(spark, root, duck, name):
 
 
 @pytest.mark.parametrize("name", ["blocked_files_report", "detection_ratios", "hash_reputation_update",
-                                  "flagged_urls", "url_triage"])
+                                  "flagged_urls", "url_triage", "file_outbreaks"])
 def test_odd_rows(spark, odd_root, name):
     job, query = CASES[name]
     assert_same(job(spark, odd_root), duck_for(odd_root), query)
@@ -66,6 +67,8 @@ def test_detection_ratio_cells(spark):
         (4, "<td>Detection ratio:</td><td>" + "9" * 120 + " / 5</td>"),
         (5, "<td>Detection ratio:</td><td>3/55</td>"),
         (6, ""),
+        (7, "<td>Detection ratio:</td><td> 3 / 5"),  # a page cut off inside the cell
+        (8, "<td>Detection ratio:</td><td>99999999999 / 5</td>"),
     ]
     pages = spark.createDataFrame(
         [(i, "hash", f"h{i}", t, 200, b) for i, b in bodies],
@@ -73,7 +76,7 @@ def test_detection_ratio_cells(spark):
     )
     got = {r.fetch_id: (r.positives, r.total, r.cacheable) for r in sc.detection_ratios(pages).collect()}
     assert got == {1: (3, 55, True), 2: (None, None, True), 3: (None, None, False),
-                   4: (None, None, False), 5: (None, None, False)}
+                   4: (None, None, False), 5: (None, None, False), 7: (None, None, False), 8: (None, None, False)}
 
 
 def test_link_blocks_and_encoding(spark):
@@ -143,3 +146,31 @@ def test_score_table_grows_by_unscored_hashes_only(spark, root, tmp_path):
     first = sorted(map(str, sc.hash_score_update_job(spark, root, folder).collect()))
     assert first == sorted(map(str, sc.hash_scores_job(spark, root).collect()))
     assert sorted(map(str, sc.hash_score_update_job(spark, root, folder).collect())) == first
+
+
+def test_outbreak_windows(spark):
+    # Block events made up for this test: windows over midnight, an event exactly 24 hours later, repeats and invalid rows.
+    rows = [("h", c, f"01/0{d}/2026 {t}") for c, d, t in [
+        ("pc1", 1, "20:00:00"), ("PC1", 1, "20:00:00"), ("pc2", 1, "23:59:59"), ("pc3", 2, "19:59:59"), ("pc4", 2, "20:00:00"), ("pc1", 2, "20:00:00"),
+        ("pc5", 5, "00:00:00"), ("pc6", 5, "00:00:00"), ("pc7", 5, "23:59:59"), ("pc8", 5, "01:00:00"), ("pc9", 6, "00:00:00")]]
+    rows += [("h", "pc9", "02/30/2026 00:00:00"), ("h", None, "01/01/2026 00:00:00"), (None, "pc1", "01/01/2026 00:00:00"), ("h", "x", "2026-01-01 00:00:00")]
+    blocks = spark.createDataFrame(rows, "file_hash string, computer_name string, event_time string")
+    scores = spark.createDataFrame([("h", 4, 9)], "file_hash string, positives int, total int")
+    (got,) = sc.file_outbreaks(blocks, scores).collect()
+    at = datetime(2026, 1, 1, 20)
+    assert tuple(got) == ("h", at, datetime(2026, 1, 6), 9, 4, datetime(2026, 1, 1, 23, 59, 59), 4)
+
+
+def test_outbreaks_equal_a_count_in_every_window(spark):
+    import random
+
+    rng = random.Random(3)
+    start = datetime(2026, 3, 1)
+    events = [(rng.choice("abc"), f"pc{rng.randrange(12)}", start + timedelta(hours=rng.randrange(200), seconds=rng.choice([0, 0, 1]))) for _ in range(400)]
+    blocks = spark.createDataFrame([(h, c, t.strftime("%m/%d/%Y %H:%M:%S")) for h, c, t in events], "file_hash string, computer_name string, event_time string")
+    got = {r.file_hash: (r.peak_computers, r.peak_start, r.positives) for r in
+           sc.file_outbreaks(blocks, spark.createDataFrame([], "file_hash string, positives int")).collect()}
+    for name in "abc":
+        own = [(t, c) for h, c, t in events if h == name]
+        peaks = [(-len({c for u, c in own if t <= u < t + timedelta(days=1)}), t) for t, _ in own]
+        assert got[name] == (-min(peaks)[0], min(peaks)[1], None)

@@ -1,4 +1,4 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -23,6 +23,7 @@ CASES = {
     "inventory_snapshot_catalog": (st.snapshot_catalog_job, sql.INVENTORY_SNAPSHOT_CATALOG_SQL, None),
     "disk_free_trend": (st.disk_free_trend_job, sql.DISK_FREE_TREND_SQL, None),
     "health_warning_age": (st.health_warning_age_job, sql.HEALTH_WARNING_AGE_SQL, None),
+    "disk_full_forecast": (st.disk_full_forecast_job, sql.DISK_FULL_FORECAST_SQL, None),
 }
 
 
@@ -34,7 +35,7 @@ def test_matches_reference_sql(spark, root, duck, name):
 
 @pytest.mark.parametrize("name", ["storage_search", "reclaim_totals_by_owner", "saved_filter_delete",
                                   "health_categories", "saved_filter_disks", "disk_free_trend",
-                                  "health_warning_age"])
+                                  "health_warning_age", "disk_full_forecast"])
 def test_odd_rows(spark, odd_root, name):
     job, query, ordered = CASES[name]
     assert_same(job(spark, odd_root), duck_for(odd_root), query, ordered_by=ordered)
@@ -109,3 +110,15 @@ def test_saved_sets_are_stored_and_repeated_requests_change_nothing(spark, root,
     names = [r[0] for r in table.read().select("filter_name").distinct().collect()]
     table.write(st.saved_filter_delete(table.read(), names))
     assert st.saved_filter_table(spark, root, folder).read().count() == 0
+
+
+def test_forecast_of_falling_flat_and_single_points(spark):
+    start = datetime(2026, 1, 1)
+    rows = [(start + timedelta(days=28 * k), vm, "C", free) for vm, frees in {
+        "falls": ["300", "200", "1,00"], "FLAT": ["50", "50", "50"], "grows": ["1", None, "3"], "gone": ["9", "8"],
+        "single": [None, None, "5"], "unknown": ["7", "6", "n/a"], "never": [None, "", "n/a"]}.items() for k, free in enumerate(frees)]
+    got = st.disk_full_forecast(spark.createDataFrame(rows, "snapshot_at timestamp_ntz, vm string, disk string, free_mb string")).collect()
+    found = {r.vm: (r.points, r.free_mb, None if r.mb_per_day is None else round(r.mb_per_day, 9), r.full_in_days and round(r.full_in_days, 6)) for r in got}
+    assert found == {
+        "FALLS": (3, 100.0, round(-100 / 28, 9), 28.0), "FLAT": (3, 50.0, 0.0, None), "GROWS": (2, 3.0, round(2 / 56, 9), None),
+        "SINGLE": (1, 5.0, None, None), "UNKNOWN": (2, None, round(-1 / 28, 9), None), "NEVER": (0, None, None, None)}
