@@ -147,17 +147,15 @@ def current_tickets(export: DataFrame) -> DataFrame:
 
 
 def newest_lines(landed: DataFrame) -> DataFrame:
-    """:func:`current_tickets` over lines already typed by :func:`land_ticket_exports`."""
+    """:func:`current_tickets` over lines already typed by :func:`land_ticket_exports`, with all their columns."""
     order = [F.col(c).desc() for c in ("exported_at", "source_file", "line_no")]
-    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order).select(
-        *TICKET_FIELDS, "exported_at")
+    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order)
 
 
 def first_landed_lines(landed: DataFrame) -> DataFrame:
-    """:func:`first_landed_tickets` over lines already typed by :func:`land_ticket_exports`."""
+    """:func:`first_landed_tickets` over lines already typed by :func:`land_ticket_exports`, with all their columns."""
     order = [F.col(c).asc() for c in ("landed_at", "source_file", "line_no")]
-    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order).select(
-        *TICKET_FIELDS, "landed_at")
+    return pick_per_key(landed.where(F.col("ticket_id").isNotNull()), ["ticket_id"], order)
 
 
 def repeated_lines(landed: DataFrame, newest: bool = True) -> DataFrame:

@@ -1,12 +1,17 @@
 """The ticket warehouse sync: landing, ticket table, text caches, links and feedback.
 
-One sync computes every table's next state from the landed tables and the stored
-state, and writes each as a new version of a :class:`VersionedTable` under the
-warehouse folder, in order: feedback (full mode), rejects, typed lines, repeated
-lines, tickets, text cache, links. Version ``n`` of a run is always computed from version
-``n - 1``, so a run stopped midway is restarted by running version ``n`` again.
-
-* ``full``: the ticket table is replaced by the newest export of every ticket; the
+Export files are loaded once. A ledger names the loaded files, and a run reads only the
+others: it adds their typed lines, rejects and repeated lines to logs, and merges their
+lines into the stored ticket table. So a daily run costs that day's files and one write of
+the current tickets, however much history has landed. A file delivered again is known
+by its name and not read.
+
+The other tables are computed from the landed tables and the stored state, and each is
+written as a new version of a :class:`VersionedTable`, in order: feedback (full mode),
+tickets, text cache, links. Version ``n`` of a run, and batch ``n`` of every log, is computed
+from what lies before ``n``, so a run stopped midway is restarted by running version ``n`` again.
+
+* ``full``: the ticket table keeps the newest export of every ticket; the
   resolution cache is refreshed (stale rows evicted, then filled); links are wiped
   and reloaded; feedback is replaced from the returned reports.
 * ``incremental``: only unseen ticket ids are inserted (first landing wins);
@@ -33,7 +38,7 @@ from opslens.operators.tables import append_new
 from opslens.plans import caches, tickets
 from opslens.schemas import TICKET_FIELDS, ticket_field_type
 from opslens.session import run_folder
-from opslens.sources.store import VersionedTable
+from opslens.sources.store import BatchLog, VersionedTable
 from opslens.sources.tables import OpsTables
 
 TEXT_CACHE_SCHEMA = T.StructType([
@@ -76,10 +81,7 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _ticket_schema(stamp: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, ticket_field_type(f)) for f in TICKET_FIELDS] + [T.StructField(stamp, T.TimestampType())]
-    )
+FILE_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
 @dataclass
@@ -106,20 +108,35 @@ class TicketWarehouse:
         self.root = root.rstrip("/")
         self.mode = mode
         self.site = site
-        stamp = "exported_at" if mode == "full" else "landed_at"
-        self.tickets = VersionedTable(spark, f"{self.root}/tickets", _ticket_schema(stamp))
+        self.stamp = "exported_at" if mode == "full" else "landed_at"
+        # Tickets keep the place of their line, which settles ties with lines that land later.
+        self.tickets = VersionedTable(spark, f"{self.root}/tickets", LINE_SCHEMA)
         self.text_cache = VersionedTable(spark, f"{self.root}/text_cache", TEXT_CACHE_SCHEMA)
         self.links = VersionedTable(spark, f"{self.root}/change_links", LINK_SCHEMA)
         self.feedback = VersionedTable(spark, f"{self.root}/feedback", FEEDBACK_SCHEMA)
-        self.rejects = VersionedTable(spark, f"{self.root}/rejects", REJECT_SCHEMA)
-        self.lines = VersionedTable(spark, f"{self.root}/typed_lines", LINE_SCHEMA)
-        self.repeated = VersionedTable(spark, f"{self.root}/repeated_lines", REPEATED_SCHEMA)
+        self.files = BatchLog(spark, f"{self.root}/loaded_files", FILE_SCHEMA)
+        self.rejects = BatchLog(spark, f"{self.root}/rejects", REJECT_SCHEMA)
+        self.lines = BatchLog(spark, f"{self.root}/typed_lines", LINE_SCHEMA)
+        self.repeated = BatchLog(spark, f"{self.root}/repeated_lines", REPEATED_SCHEMA)
 
     # -- one step per table -------------------------------------------------
 
+    def _new_lines(self, export: DataFrame, version: int) -> DataFrame:
+        """The export lines of files that no earlier version loaded.
+
+        Which files there are is a question of one column. A later run names these files in the filter (one name per new file), so that a table stored by file reads
+        only them; the first run reads everything and needs no names.
+        """
+        names = export.select("source_file").distinct()
+        if version == 0:
+            self.files.write(names, version)
+            return export
+        self.files.write(names.join(self.files.read(before=version), "source_file", "left_anti"), version)
+        return export.where(F.col("source_file").isin([r.source_file for r in self.files.batch(version).collect()]))
+
     def _next_tickets(self, landed: DataFrame, stored: DataFrame) -> DataFrame:
         if self.mode == "full":
-            return tickets.newest_lines(landed)
+            return tickets.newest_lines(stored.unionByName(landed))
         return append_new(stored, tickets.first_landed_lines(landed), "ticket_id")
 
     def _next_cache(self, cache: DataFrame, scope: DataFrame, pages: DataFrame) -> DataFrame:
@@ -164,14 +181,15 @@ class TicketWarehouse:
         out = {}
         if self.mode == "full":
             out["feedback"] = self.feedback.write(tickets.feedback_from_reports(inputs.report_rows), version)
-        out["rejects"] = self.rejects.write(tickets.ticket_export_rejects(inputs.export), version)
-        landed = self.lines.write(tickets.land_ticket_exports(inputs.export), version)
-        out["typed_lines"] = landed
-        out["repeated_lines"] = self.repeated.write(
-            tickets.repeated_lines(landed, newest=self.mode == "full"), version)
+        export = self._new_lines(inputs.export, version)
+        self.rejects.write(tickets.ticket_export_rejects(export), version)
+        self.lines.write(tickets.land_ticket_exports(export), version)
+        landed = self.lines.batch(version)
+        self.repeated.write(tickets.repeated_lines(landed, newest=self.mode == "full"), version)
+        out |= {"rejects": self.rejects.read(), "typed_lines": self.lines.read(), "repeated_lines": self.repeated.read()}
 
         ticket_table = self.tickets.write(self._next_tickets(landed, self.tickets.read(before=version)), version)
-        out["tickets"] = ticket_table
+        out["tickets"] = ticket_table = ticket_table.select(*TICKET_FIELDS, self.stamp)
         scope = tickets.team_scope(ticket_table, inputs.team, self.site.team_group).select("ticket_id", "resolved_on")
 
         cache = self.text_cache.read(before=version)

@@ -93,6 +93,10 @@ class BatchLog:
             df = df.where(F.col(self.bucket_name).isin(*buckets))
         return df.select(*self.schema.fieldNames())
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; only its folder is read."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing an earlier attempt of it."""
         out = rows.select(*self.schema.fieldNames())

@@ -132,4 +132,37 @@ def test_tables_can_become_empty_and_repeated_ids_are_set_aside(spark, tmp_path)
     assert first["rejects"].count() == 1 and first["change_links"].count() == 1
     assert [tuple(r) for r in first["repeated_lines"].collect()] == [("a.csv", 2, 1)]
     wh.sync(_made_up_inputs(spark, wh, [(2, "1", "--")]), 1)
-    assert [t.read().count() for t in (wh.rejects, wh.links, wh.repeated, wh.tickets)] == [0, 0, 0, 1]
+    # Links are replaced; what was set aside when the file was loaded stays on record.
+    assert [t.read().count() for t in (wh.links, wh.tickets, wh.rejects, wh.repeated)] == [0, 1, 1, 1]
+
+
+def _export_file(spark, folder, name, exported_at, status):
+    """One export file in a table stored by file, with a ticket made up for the test."""
+    fields = {f: "x" for f in TICKET_FIELDS} | {"ticket_id": "1", "status": status}
+    line = (name, 2, exported_at, exported_at, *[fields[f] for f in TICKET_FIELDS])
+    spark.createDataFrame([line], TICKET_EXPORT_SCHEMA).write.mode("append").partitionBy("source_file").parquet(folder)
+
+
+def test_a_run_reads_only_files_that_are_new(spark, tmp_path):
+    wh, folder = TicketWarehouse(spark, str(tmp_path / "wh"), "full"), tmp_path / "exports"
+    inputs = _made_up_inputs(spark, wh, [])
+
+    def sync(version):
+        inputs.export = spark.read.schema(TICKET_EXPORT_SCHEMA).parquet(str(folder))
+        return [(r.status, r.exported_at) for r in wh.sync(inputs, version)["tickets"].collect()]
+
+    _export_file(spark, str(folder), "b.csv", datetime(2026, 3, 2), "Open")
+    assert sync(0) == [("Open", datetime(2026, 3, 2))]
+    # The loaded file's lines are made unreadable (its Parquet footer stays), so that reading them again would fail the run.
+    for part in folder.glob("source_file=b.csv/*.parquet"):
+        content = part.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        part.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+        part.with_name(f".{part.name}.crc").unlink()
+    _export_file(spark, str(folder), "a.csv", datetime(2026, 3, 1), "Late")
+    assert sync(1) == [("Open", datetime(2026, 3, 2))]
+    _export_file(spark, str(folder), "c.csv", datetime(2026, 3, 2), "Closed")
+    for _ in range(2):  # a stopped run is run again
+        assert sync(2) == [("Closed", datetime(2026, 3, 2))]
+    assert wh.lines.read().count() == 3
+    assert sync(3) == [("Closed", datetime(2026, 3, 2))]
