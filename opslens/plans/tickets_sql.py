@@ -96,6 +96,9 @@ exception_scope AS (
 )
 """
 
+# The tables that reports join and their scopes, as common table expressions.
+TICKET_SCOPES_SQL = _BASE
+
 LAND_TICKET_EXPORTS_SQL = LANDED_TICKETS_SQL
 
 TEAM_SCOPE_TICKETS_SQL = f"""WITH {_BASE}

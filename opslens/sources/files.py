@@ -9,6 +9,8 @@ Parquet (the landed tables) and run every job on that.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -222,10 +224,14 @@ def sink_text_lines(lines: DataFrame, path: str, partitions: int | None = None)
     )
 
 
-def sink_dated_report(df: DataFrame, root: str, audience: str, run_date: str) -> None:
-    """One report per audience and day; rewriting a day replaces only that day."""
+def sink_dated_report(df: DataFrame, root: str, audience: str, run_date: str, order: Sequence[Column] = ()) -> None:
+    """One report per audience and day; rewriting a day replaces only that day.
+
+    With ``order`` the day's part files, in name order, hold the rows in that order.
+    """
+    dated = df.withColumn("run_date", F.lit(run_date).cast("date"))
     (
-        df.withColumn("run_date", F.lit(run_date).cast("date"))
+        (dated.orderBy("run_date", *order) if order else dated)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")

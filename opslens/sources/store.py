@@ -50,6 +50,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_buckets(df: DataFrame, key: str, folder: str, buckets: int) -> DataFrame:
+    """``df`` stored under the new ``folder`` in hash buckets of ``key``, each sorted by it and one file.
+
+    Tables with equally many buckets join on ``key`` without a shuffle. Spark keeps bucketing in its catalog, so the table is
+    registered under a name of its own, and that name is dropped again; the files and the returned table stay.
+    """
+    spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", folder).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 class BatchLog:
     """An append-only table written one batch partition at a time.
 
