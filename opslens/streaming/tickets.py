@@ -1,12 +1,13 @@
 """Streaming ticket landing: emit new ticket ids, and upsert newest ticket versions.
 
 Landed export files are read with the explicit export schema as a file stream.
-Each micro-batch is validated and typed exactly as the batch landing job does,
-then merged into a stored table by ``foreachBatch``:
+Lines are validated and typed exactly as the batch landing job does, and each
+micro-batch is merged into a stored table by ``foreachBatch``:
 
-* :func:`run_new_tickets` appends, per ticket id never stored before, its first
-  landed row. Seen ids live in the stored table itself (an anti join per batch),
-  not in an ever-growing state store, because every export repeats old tickets.
+* :func:`run_new_tickets` appends, per ticket id never seen before, its first
+  landed row. Seen ids are Spark's own keyed state, kept in RocksDB on the executors'
+  disks and saved in the checkpoint, so a batch costs its own rows, however many
+  batches came before.
 * :func:`run_ticket_upsert` merges into the ticket table, keeping per id the row
   with the greatest ``(exported_at, source_file, line_no)``; only the id ranges a
   batch touches are rewritten.
@@ -24,15 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from opslens.functions.cleaning import as_timestamp
 from opslens.operators.keyed import pick_per_key
-from opslens.plans.tickets import valid_lines, distinct_lines, typed_fields
+from opslens.plans.tickets import distinct_lines, typed_field, typed_fields, valid_lines
 from opslens.schemas import TICKET_EXPORT_SCHEMA, TICKET_FIELDS
 from opslens.sources.store import BatchLog, BucketedTable
 
 NEW_TICKET_COLUMNS = ["ticket_id", "source_file", "line_no", "landed_at", "status"]
-FIRST_LANDED_ORDER = ("landed_at", "source_file", "line_no")
 NEWEST_ORDER = ("exported_at", "source_file", "line_no")
 # Ticket ids per stored range of the upserted ticket table.
 TICKET_RANGE_WIDTH = 100_000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_export_stream(spark: SparkSession, path: str, files_per_batch: int = 16) -> DataFrame:
@@ -55,12 +57,18 @@ def _typed_lines(batch: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(batch: DataFrame) -> DataFrame:
-    """Per ticket id, the batch's first landed valid row."""
-    typed = _typed_lines(batch)
-    return pick_per_key(typed, ["ticket_id"], [F.col(c).asc() for c in FIRST_LANDED_ORDER]).select(
-        *NEW_TICKET_COLUMNS
+def first_sightings(lines: DataFrame) -> DataFrame:
+    """Per ticket id that a micro-batch brings for the first time, its first landed valid row.
+
+    The state holds each id's first row and the times of the first and latest batch that brought it. Both times are equal
+    only in the first batch. A batch that is replayed has the time that it had before.
+    """
+    row = F.struct(as_timestamp("landed_at").alias("landed_at"), "source_file", "line_no", typed_field("status"))
+    tickets = valid_lines(lines).select(F.col("_ticket_id").alias("ticket_id"), row.alias("row"), F.current_timestamp().alias("seen_at"))
+    seen = tickets.groupBy("ticket_id").agg(
+        F.min("row").alias("row"), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
     )
+    return seen.where("first_seen = last_seen").select("ticket_id", "row.*").select(*NEW_TICKET_COLUMNS)
 
 
 def newest_rows(df: DataFrame) -> DataFrame:
@@ -68,10 +76,10 @@ def newest_rows(df: DataFrame) -> DataFrame:
     return pick_per_key(df, ["ticket_id"], [F.col(c).desc() for c in NEWEST_ORDER])
 
 
-def new_tickets_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE_WIDTH) -> BatchLog:
-    """Emitted ticket ids, partitioned by id range so a batch checks only its ranges."""
+def new_tickets_table(spark: SparkSession, path: str) -> BatchLog:
+    """The emitted ticket ids, one partition per batch."""
     schema = _typed_lines(spark.createDataFrame([], TICKET_EXPORT_SCHEMA)).select(*NEW_TICKET_COLUMNS).schema
-    return BatchLog(spark, path, schema, F.floor(F.col("ticket_id") / F.lit(range_width)))
+    return BatchLog(spark, path, schema)
 
 
 def ticket_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE_WIDTH) -> BucketedTable:
@@ -86,17 +94,19 @@ def ticket_table(spark: SparkSession, path: str, range_width: int = TICKET_RANGE
 def run_new_tickets(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
                     ) -> StreamingQuery:
     """Append each ticket id once, with its first landed row, as exports arrive."""
-    table = new_tickets_table(stream.sparkSession, table_path)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_rows(batch).persist()
-        seen = table.read(before=batch_id, buckets=table.buckets_of(firsts)).select("ticket_id")
-        table.write(firsts.join(seen, "ticket_id", "left_anti"), batch_id)
-        firsts.unpersist()
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    spark = stream.sparkSession
+    table = new_tickets_table(spark, table_path)
+    writer = (
+        first_sightings(stream).writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: table.write(batch, batch_id)).option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query keeps the settings that it was started with
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def run_ticket_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
