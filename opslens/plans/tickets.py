@@ -29,7 +29,7 @@ from opslens.schemas import (
     TICKET_REQUIRED_WIDTH,
     TICKET_TIMESTAMP_FIELDS,
 )
-from opslens.sources.files import delimited_line, sink_text_lines
+from opslens.sources.files import delimited_line
 from opslens.sources.tables import OpsTables
 
 CLOSED_STATUSES = ("Resolved", "Closed")
@@ -577,11 +577,6 @@ def handoff_lines_job(spark, root, site: Site = DEFAULT_SITE):
     return delimited_lines(report, "ticket_id", descending=True)
 
 
-def write_handoff_file(spark, root, out_path: str, site: Site = DEFAULT_SITE) -> None:
-    """Write the hand-off report as a '~'-separated text file with a header line."""
-    sink_text_lines(handoff_lines_job(spark, root, site), out_path)
-
-
 def duplicate_ticket_ids(export: DataFrame) -> DataFrame:
     """Ticket ids appearing on more than one valid line of the same export file.
 
