@@ -62,8 +62,9 @@ def shuffled_shards(
     )
     # Spark draws on from one bucket of a task to the next, so their order is fixed as well.
     orders = (
-        records.repartition(-(-buckets // PARTITION_BUCKETS), "bucket")
-        .groupBy("bucket").agg(F.array_sort(F.collect_list(F.struct("draw", "record"))).alias("records"))
+        records.withColumn("task", F.expr(f"int(bucket div {PARTITION_BUCKETS})"))
+        .repartitionById(-(-buckets // PARTITION_BUCKETS), "task")
+        .groupBy("task", "bucket").agg(F.array_sort(F.collect_list(F.struct("draw", "record"))).alias("records"))
         .sortWithinPartitions("bucket").select("bucket", F.shuffle("records", seed).alias("records"))
         .join(places.hint("shuffle_hash"), "bucket")
         .select("before", "all_rows", F.posexplode("records").alias("index", "drawn"))
