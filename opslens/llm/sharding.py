@@ -54,6 +54,7 @@ def shuffled_shards(
     total = records.agg(F.sum(stored_size(F.col("record.text")))).first()[0] or 0
     buckets = total // bucket_bytes + 1
     records = spread_copies(records).select("record", "draw", F.pmod("draw", F.lit(buckets)).alias("bucket"))
+    tasks, task = -(-buckets // PARTITION_BUCKETS), F.expr(f"int(bucket div {PARTITION_BUCKETS})").alias("task")
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     places = (
         records.groupBy("bucket").agg(F.count("*").alias("rows"))
@@ -62,11 +63,10 @@ def shuffled_shards(
     )
     # Spark draws on from one bucket of a task to the next, so their order is fixed as well.
     orders = (
-        records.withColumn("task", F.expr(f"int(bucket div {PARTITION_BUCKETS})"))
-        .repartitionById(-(-buckets // PARTITION_BUCKETS), "task")
+        records.select("*", task).repartitionById(tasks, "task")
         .groupBy("task", "bucket").agg(F.array_sort(F.collect_list(F.struct("draw", "record"))).alias("records"))
-        .sortWithinPartitions("bucket").select("bucket", F.shuffle("records", seed).alias("records"))
-        .join(places.hint("shuffle_hash"), "bucket")
+        .sortWithinPartitions("bucket").select("task", "bucket", F.shuffle("records", seed).alias("records"))
+        .join(places.select("*", task).repartitionById(tasks, "task").hint("shuffle_hash"), ["task", "bucket"])
         .select("before", "all_rows", F.posexplode("records").alias("index", "drawn"))
     )
     shard = F.expr(f"({shards} * (before + index + 1) - 1) div all_rows")
