@@ -9,12 +9,12 @@ from hypothesis import strategies as hs
 from pyspark.sql import functions as F
 
 from opslens.operators.keyed import number_in_order, pick_per_key
-from opslens.plans import accounts, caches, security, storage, tickets
+from opslens.plans import accounts, caches, security, service, storage, tickets
 from tests.conftest import sf_dir
 
 JOBS = [
     (module.__name__.rsplit(".", 1)[1], name, fn)
-    for module in (tickets, caches, security, storage, accounts)
+    for module in (tickets, caches, security, storage, accounts, service)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if name.endswith("_job") and fn.__module__ == module.__name__
 ]
