@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from opslens.config import DEFAULT_SITE, Site
+from opslens.plans.security import block_time, valid_blocks
 from opslens.session import run_folder
 from opslens.sources.store import VersionedTable
 from opslens.sources.tables import OpsTables
@@ -94,6 +95,31 @@ def account_removal_audit(accounts: DataFrame, requests: DataFrame) -> DataFrame
     )
 
 
+def last_activity(accounts: DataFrame, hits: DataFrame, blocks: DataFrame, requests: DataFrame, domain: str) -> DataFrame:
+    """When each account was last seen, and whether its removal is requested: ``account, enabled, last_portal_hit,
+    last_blocked_event, last_active, removal_requested``.
+
+    Portal hits and blocked events belong to an account when their user is exactly ``domain\\account``; events without a valid
+    time don't count. Times are NULL for accounts without a trace. The latest time per user is taken before any join, so
+    a user who is in most rows reaches it as one.
+    """
+    def latest(rows: DataFrame, user: str, at: Column, name: str) -> DataFrame:
+        of_domain, account = split_principal(F.col(user))
+        return rows.where(of_domain == domain).groupBy(account.alias("account")).agg(F.max(at).alias(name))
+
+    seen = latest(hits, "principal", F.col("ts").cast("timestamp"), "last_portal_hit")
+    blocked = latest(blocks, "user_name", block_time(F.col("event_time")), "last_blocked_event")
+    requested = requests.select("account").distinct().withColumn("_requested", F.lit(True))
+    return (
+        accounts.join(seen, "account", "left").join(blocked, "account", "left").join(requested, "account", "left")
+        .select(
+            "account", "enabled", "last_portal_hit", "last_blocked_event",
+            F.greatest(F.col("last_portal_hit").cast("timestamp_ntz"), "last_blocked_event").alias("last_active"),
+            F.col("_requested").isNotNull().alias("removal_requested"),
+        )
+    )
+
+
 def idle_sessions(hits: DataFrame, gap_seconds: int = 600, bucket_seconds: int = 3600,
                   key: str = "principal", ts: str = "ts", tie: str = "hit_id") -> DataFrame:
     """Sessions per ``key``: a new one starts after a gap strictly over ``gap_seconds``.
@@ -170,6 +196,13 @@ def account_removal_job(spark, root, site: Site = DEFAULT_SITE, folder: str | No
     return stored.write(remaining, version).select("account", "display_name")
 
 
+def account_last_activity_job(spark, root, site: Site = DEFAULT_SITE):
+    """When each directory account was last seen, to be read before accounts are removed."""
+    tables = OpsTables(spark, root)
+    return last_activity(tables.directory_accounts, tables.portal_hits, valid_blocks(tables.block_events),
+                         removal_requests(tables.list_file(site.removals_file)), site.domain)
+
+
 def account_removal_audit_job(spark, root, site: Site = DEFAULT_SITE):
     """Outcome of each removal request line."""
     tables = OpsTables(spark, root)

@@ -4,6 +4,8 @@ Each constant states what a job in :mod:`opslens.plans.accounts` returns, writte
 independently of the DataFrame plan, so tests can compare the two.
 """
 
+from opslens.plans.security_sql import LAND_BLOCK_EXPORTS_SQL
+
 _MEMBERS = """
 members AS (
   SELECT account, display_name, enabled FROM directory_accounts
@@ -47,3 +49,15 @@ numbered AS (
   FROM gaps)
 SELECT principal, min(ts) AS session_start, max(ts) AS session_end, count(*) AS hits
 FROM numbered GROUP BY principal, session"""
+
+ACCOUNT_LAST_ACTIVITY_SQL = rf"""
+WITH blocks AS (
+  SELECT user_name, try_strptime(event_time, '%m/%d/%Y %H:%M:%S') AS event_time FROM ({LAND_BLOCK_EXPORTS_SQL})
+  WHERE regexp_full_match(event_time, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+seen AS (
+  SELECT account, enabled, (SELECT max(ts) FROM portal_hits WHERE principal = 'CORP\' || account) AS hit,
+         (SELECT max(event_time) FROM blocks WHERE user_name = 'CORP\' || account) AS blocked
+  FROM directory_accounts)
+SELECT account, enabled, hit AS last_portal_hit, blocked AS last_blocked_event, greatest(hit, blocked) AS last_active,
+       account IN (SELECT line FROM list_lines WHERE file_name = 'removals.txt') AS removal_requested
+FROM seen"""

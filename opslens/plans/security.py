@@ -103,6 +103,28 @@ def approx_hashes_by_source(report: DataFrame, log_buckets: int = 14) -> DataFra
     return report.groupBy("source").agg(F.hll_sketch_estimate(sketch).alias("approx_hashes"))
 
 
+def source_suggestions(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Blocked files that the product map lacks, each with the product that its contents are known under: ``file_name, events,
+    hashes, suggested_source, votes``, most blocked first.
+
+    Every event of a mapped file with one of the file's hashes is a vote for that file's product; ties go to the first
+    product by name. Events are counted per name and hash, and votes per hash and product, before the two meet, so neither a file
+    that is blocked very often nor a widespread hash multiplies rows. A product without a name gets no votes.
+    """
+    counted = blocks.where(F.col("file_name").isNotNull()).groupBy("file_name", "file_hash").agg(F.count(F.lit(1)).alias("events"))
+    unmapped = counted.join(sources.select("file_name"), "file_name", "left_anti")
+    known = (
+        counted.join(sources.where(F.col("source").isNotNull()), "file_name")
+        .groupBy("file_hash", "source").agg(F.sum("events").alias("votes"))
+    )
+    votes = unmapped.select("file_name", "file_hash").join(known, "file_hash").groupBy("file_name", "source").agg(F.sum("votes").alias("votes"))
+    best = pick_per_key(votes, ["file_name"], [F.col("votes").desc(), F.col("source").asc()])
+    files = unmapped.groupBy("file_name").agg(F.sum("events").alias("events"), F.count("file_hash").alias("hashes"))
+    return files.join(best, "file_name", "left").select(
+        "file_name", "events", "hashes", F.col("source").alias("suggested_source"), F.coalesce("votes", F.lit(0)).alias("votes"),
+    ).orderBy(F.col("events").desc(), "file_name")
+
+
 def export_dates(report: DataFrame) -> DataFrame:
     """The report with the export date taken from the file name (yyyyMMdd)."""
     digits = F.regexp_extract("export_file", r"([0-9]{8})", 1)
@@ -373,6 +395,12 @@ def blocked_files_report_job(spark, root, site: Site = DEFAULT_SITE):
                             file_source_map(tables.list_file(site.sources_file)))
 
 
+def source_suggestions_job(spark, root, site: Site = DEFAULT_SITE):
+    """Products suggested for the blocked files that the product map lacks."""
+    tables = OpsTables(spark, root)
+    return source_suggestions(land_block_exports(tables.block_events), file_source_map(tables.list_file(site.sources_file)))
+
+
 def blocks_by_source_job(spark, root):
     """Events, files and hashes per product."""
     return blocks_by_source(blocked_files_report_job(spark, root))

@@ -163,3 +163,15 @@ SELECT file_hash, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(D
        any_value(peak_computers) AS peak_computers, any_value(peak_start) AS peak_start, any_value(positives) AS positives
 FROM events JOIN peaks USING (file_hash) LEFT JOIN scores USING (file_hash) GROUP BY file_hash
 """
+
+SOURCE_SUGGESTIONS_SQL = "WITH " + _LANDED + "," + _SOURCES + """,
+unmapped AS (SELECT * FROM landed WHERE file_name IS NOT NULL AND file_name NOT IN (SELECT file_name FROM sources)),
+votes AS (
+  SELECT u.file_name, s.source, count(*) AS votes
+  FROM (SELECT DISTINCT file_name, file_hash FROM unmapped) u
+  JOIN landed l ON l.file_hash = u.file_hash JOIN sources s ON s.file_name = l.file_name GROUP BY ALL),
+best AS (SELECT DISTINCT ON (file_name) * FROM votes ORDER BY file_name, votes DESC, source)
+SELECT u.file_name, count(*) AS events, count(DISTINCT u.file_hash) AS hashes,
+       any_value(b.source) AS suggested_source, coalesce(any_value(b.votes), 0) AS votes
+FROM unmapped u LEFT JOIN best b ON b.file_name = u.file_name
+GROUP BY u.file_name ORDER BY events DESC, u.file_name"""

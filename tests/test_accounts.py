@@ -11,6 +11,7 @@ CASES = {
     "group_access_audit": (ac.group_access_audit_job, sql.GROUP_ACCESS_AUDIT_SQL),
     "account_removal": (ac.account_removal_job, sql.ACCOUNT_REMOVAL_SQL),
     "account_removal_audit": (ac.account_removal_audit_job, sql.ACCOUNT_REMOVAL_AUDIT_SQL),
+    "account_last_activity": (ac.account_last_activity_job, sql.ACCOUNT_LAST_ACTIVITY_SQL),
     "portal_idle_sessions": (ac.portal_idle_sessions_job, sql.PORTAL_IDLE_SESSIONS_SQL),
 }
 
@@ -83,3 +84,17 @@ def test_removal_stores_accounts_and_audit_and_runs_twice(spark, root, tmp_path)
     assert sorted(tuple(r) for r in ac.account_removal_job(spark, root, folder=folder).collect()) == left
     # Every account of the list is gone by now.
     assert audit.read().where("outcome <> 'error'").count() == 0
+
+
+def test_last_activity_needs_the_exact_user(spark):
+    """Made-up accounts: one seen in both places, one under other spellings only, one not at all."""
+    accounts = spark.createDataFrame([("ann", True), ("bob", None), ("cy", False)], "account string, enabled boolean")
+    at = datetime(2026, 3, 1, 12)
+    hits = spark.createDataFrame([("CORP\\ann", at), ("CORP\\ann", at - timedelta(days=1)), ("corp\\bob", at), ("CORP\\bob ", at), ("bob", at)],
+                                 "principal string, ts timestamp_ntz")
+    blocks = spark.createDataFrame([("CORP\\ann", "03/02/2026 08:00:00"), ("CORP\\ann", "13/02/2026 08:00:00"), ("OTHER\\bob", "03/02/2026 08:00:00")],
+                                   "user_name string, event_time string")
+    requests = spark.createDataFrame([(1, "cy"), (2, "cy"), (3, "ann ")], "seq int, account string")
+    got = {r.account: tuple(r)[1:] for r in ac.last_activity(accounts, hits, blocks, requests, "CORP").collect()}
+    later = datetime(2026, 3, 2, 8)
+    assert got == {"ann": (True, at, later, later, False), "bob": (None, None, None, None, False), "cy": (False, None, None, None, True)}

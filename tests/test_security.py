@@ -24,6 +24,7 @@ CASES = {
     "mail_url_verdicts": (sc.mail_verdicts_job, sql.MAIL_URL_VERDICTS_SQL),
     "blocks_by_computer": (sc.blocks_by_computer_job, sql.BLOCKS_BY_COMPUTER_SQL),
     "file_outbreaks": (sc.file_outbreaks_job, sql.FILE_OUTBREAKS_SQL),
+    "source_suggestions": (sc.source_suggestions_job, sql.SOURCE_SUGGESTIONS_SQL),
 }
 
 
@@ -34,7 +35,7 @@ def test_matches_reference_sql(spark, root, duck, name):
 
 
 @pytest.mark.parametrize("name", ["blocked_files_report", "detection_ratios", "hash_reputation_update",
-                                  "flagged_urls", "url_triage", "file_outbreaks"])
+                                  "flagged_urls", "url_triage", "file_outbreaks", "source_suggestions"])
 def test_odd_rows(spark, odd_root, name):
     job, query = CASES[name]
     assert_same(job(spark, odd_root), duck_for(odd_root), query)
@@ -174,3 +175,13 @@ def test_outbreaks_equal_a_count_in_every_window(spark):
         own = [(t, c) for h, c, t in events if h == name]
         peaks = [(-len({c for u, c in own if t <= u < t + timedelta(days=1)}), t) for t, _ in own]
         assert got[name] == (-min(peaks)[0], min(peaks)[1], None)
+
+
+def test_suggested_source_has_the_most_events(spark):
+    """Made-up files: new.exe shares hash h1 with two products and h2 with one; odd.exe is known nowhere."""
+    events = [("new.exe", "h1"), ("new.exe", "h1"), ("new.exe", "h2"), ("a.exe", "h1"), ("b.exe", "h1"), ("b2.exe", "h2"),
+              ("odd.exe", None), ("A.exe", "h1"), (None, "h1"), ("c.exe", None)]
+    blocks = spark.createDataFrame(events, "file_name string, file_hash string")
+    sources = spark.createDataFrame([("a.exe", "Alpha"), ("b.exe", "Beta"), ("b2.exe", "Beta"), ("c.exe", "Gamma")], "file_name string, source string")
+    got = [tuple(r) for r in sc.source_suggestions(blocks, sources).collect()]
+    assert got == [("new.exe", 3, 2, "Beta", 2), ("A.exe", 1, 1, "Alpha", 1), ("odd.exe", 1, 0, None, 0)]
