@@ -89,8 +89,9 @@ def test_upsert_replaces_whole_set(spark):
 
 def test_latest_snapshot_pushes_to_scan(spark, root):
     plan = st.storage_report_job(spark, root)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema" in plan or "FileScan" in plan
-    assert "CartesianProduct" not in plan
+    (scan,) = [line for line in plan.split("\n") if "FileScan" in line and "free_pct" in line]
+    assert "EqualTo(snapshot_at,ScalarSubquery" in scan.split("PushedFilters:")[1]
+    assert not [column for column in ("annotation", "consumed_mb", "host") if f"{column}#" in scan]
 
 
 def test_display_layout_upper_cases_and_blanks(spark):
