@@ -228,14 +228,15 @@ class BucketedTable:
         """Merge ``incoming`` into the touched buckets with ``pick`` (rows to keep per
         key, applied to stored and incoming rows together) as batch ``batch_id``.
 
-        Only the folders of buckets that ``incoming`` falls in are listed and read.
+        Only the folders of buckets that ``incoming`` falls in are listed and read. With
+        ``range_width``, rows cross the network once: a task that holds a range of keys has
+        all rows of each key for ``pick``, and the rows of few buckets to write.
         """
         fresh = self.bucket_of(incoming.select(*self.schema.fieldNames())).persist()
         touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
         stored = self.bucket_of(self.read(before=batch_id, buckets=touched))
-        merged = pick(stored.unionByName(fresh))
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{self.path}/data/batch_id={batch_id}"
-        )
+        rows = stored.unionByName(fresh)
+        merged = pick(rows.repartitionByRange(self.key)) if self.range_width else pick(rows).repartition("bucket")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/batch_id={batch_id}")
         self.manifest.write(fresh.select("bucket").distinct(), batch_id)
         fresh.unpersist()

@@ -99,6 +99,27 @@ def test_bucketed_table_merges_touched_buckets_only(spark, tmp_path):
     assert len(table.read(buckets=[0]).inputFiles()) == 1 and len(table.read().inputFiles()) == 2
 
 
+def test_ticket_merge_shuffles_rows_once(spark, tmp_path):
+    from opslens.sources.store import BucketedTable
+
+    day = datetime(2026, 1, 1)
+    lines = [_line("a.csv", 2, day, day, "1", "Open"), _line("a.csv", 3, day, day, "2", "Open")]
+    typed = st._typed_lines(spark.createDataFrame([*lines, *lines], TICKET_EXPORT_SCHEMA))
+    table = BucketedTable(spark, str(tmp_path / "t"), typed.schema, "ticket_id", range_width=10)
+    merged = []
+
+    def newest(df):
+        merged.append(st.newest_rows(df))
+        return merged[-1]
+
+    table.merge(typed, newest, 0)
+    table.merge(typed, newest, 1)
+    for rows in [typed, *merged]:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == (rows is not typed)
+    assert sorted(r.ticket_id for r in table.read().collect()) == [1, 2]
+
+
 def test_versioned_table_keeps_empty_states_and_skips_unfinished_ones(spark, tmp_path):
     schema = spark.createDataFrame([], "k string").schema
     table = VersionedTable(spark, str(tmp_path / "t"), schema)
