@@ -21,9 +21,13 @@ REPORT_COLUMNS = ["audience", *tickets.DETAIL_COLUMNS[:3], "change_status", *tic
 
 
 def tables_by_ticket(synced: dict[str, DataFrame], folder: str, buckets: int) -> dict[str, DataFrame]:
-    """What :func:`opslens.plans.tickets.ticket_details` joins, stored under ``folder`` in buckets of tickets."""
+    """What :func:`opslens.plans.tickets.ticket_details` joins, stored under ``folder`` in buckets of tickets.
+
+    Of the tickets, only the columns that the reports show or choose tickets by.
+    """
+    ticket_columns = [c for c in synced["tickets"].columns if c in {*tickets.DETAIL_COLUMNS, "assigned_group"}]
     tables = {
-        "scope": synced["tickets"], "links": synced["change_links"], "feedback": synced["feedback"],
+        "scope": synced["tickets"].select(*ticket_columns), "links": synced["change_links"], "feedback": synced["feedback"],
         "descriptions": tickets.cached_texts(synced["text_cache"], "description", "description"),
         "resolutions": tickets.cached_texts(synced["text_cache"], "resolution", "resolution"),
     }

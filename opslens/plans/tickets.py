@@ -100,18 +100,19 @@ def distinct_lines(export: DataFrame) -> DataFrame:
     return one_per_key(export, ["source_file", "line_no"])
 
 
+def typed_lines(export: DataFrame) -> DataFrame:
+    """Valid export lines with their 47 fields typed, copies included."""
+    return export.where(rejection_reason().isNull()).select(
+        "source_file", "line_no",
+        as_timestamp("exported_at").alias("exported_at"),
+        as_timestamp("landed_at").alias("landed_at"),
+        *typed_fields(),
+    )
+
+
 def land_ticket_exports(export: DataFrame) -> DataFrame:
     """Valid export lines with their 47 fields typed, one row per (source_file, line_no)."""
-    return (
-        distinct_lines(export)
-        .where(rejection_reason().isNull())
-        .select(
-            "source_file", "line_no",
-            as_timestamp("exported_at").alias("exported_at"),
-            as_timestamp("landed_at").alias("landed_at"),
-            *typed_fields(),
-        )
-    )
+    return typed_lines(distinct_lines(export))
 
 
 def ticket_export_rejects(export: DataFrame) -> DataFrame:

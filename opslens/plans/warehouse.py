@@ -33,12 +33,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from opslens.config import DEFAULT_SITE, Site
+from opslens.operators.keyed import one_per_key
 from opslens.operators.lookup import answered
 from opslens.operators.tables import append_new
 from opslens.plans import caches, tickets
 from opslens.schemas import TICKET_FIELDS, ticket_field_type
 from opslens.session import run_folder
-from opslens.sources.store import BatchLog, VersionedTable
+from opslens.sources.store import BatchLog, VersionedTable, in_buckets
 from opslens.sources.tables import OpsTables
 
 TEXT_CACHE_SCHEMA = T.StructType([
@@ -134,6 +135,16 @@ class TicketWarehouse:
         self.files.write(names.join(self.files.read(before=version), "source_file", "left_anti"), version)
         return export.where(F.col("source_file").isin([r.source_file for r in self.files.batch(version).collect()]))
 
+    def _land(self, export: DataFrame, version: int) -> DataFrame:
+        """The typed lines of ``export``, each once, added to their log in buckets of tickets.
+
+        Copies of a line name the same ticket, so the shuffle that fills the buckets also finds them, and a line per
+        ticket is then picked without another one.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return in_buckets(tickets.typed_lines(export), "ticket_id", self.lines.folder(version), buckets,
+                          lambda lines: one_per_key(lines, ["ticket_id", "source_file", "line_no"]))
+
     def _next_tickets(self, landed: DataFrame, stored: DataFrame) -> DataFrame:
         if self.mode == "full":
             return tickets.newest_lines(stored.unionByName(landed))
@@ -183,8 +194,7 @@ class TicketWarehouse:
             out["feedback"] = self.feedback.write(tickets.feedback_from_reports(inputs.report_rows), version)
         export = self._new_lines(inputs.export, version)
         self.rejects.write(tickets.ticket_export_rejects(export), version)
-        self.lines.write(tickets.land_ticket_exports(export), version)
-        landed = self.lines.batch(version)
+        landed = self._land(export, version)
         self.repeated.write(tickets.repeated_lines(landed, newest=self.mode == "full"), version)
         out |= {"rejects": self.rejects.read(), "typed_lines": self.lines.read(), "repeated_lines": self.repeated.read()}
 

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,14 +51,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def in_buckets(df: DataFrame, key: str, folder: str, buckets: int) -> DataFrame:
-    """``df`` stored under the new ``folder`` in hash buckets of ``key``, each sorted by it and one file.
+def in_buckets(df: DataFrame, key: str, folder: str, buckets: int,
+               pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``df`` stored under ``folder`` in hash buckets of ``key``, each sorted by it and one file.
+
+    ``pick`` chooses the rows to keep among those with an equal ``key``; they are together by then, so it needs no shuffle.
 
     Tables with equally many buckets join on ``key`` without a shuffle. Spark keeps bucketing in its catalog, so the table is
     registered under a name of its own, and that name is dropped again; the files and the returned table stay.
     """
     spark, name = df.sparkSession, f"buckets_{uuid.uuid4().hex}"
-    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", folder).saveAsTable(name)
+    rows = pick(df.repartition(buckets, key))
+    rows.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", folder).saveAsTable(name)
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
@@ -106,14 +111,17 @@ class BatchLog:
             df = df.where(F.col(self.bucket_name).isin(*buckets))
         return df.select(*self.schema.fieldNames())
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; only its folder is read."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch_id={batch_id}")
+        return self.spark.read.schema(self.schema).parquet(self.folder(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as batch ``batch_id``, replacing an earlier attempt of it."""
         out = rows.select(*self.schema.fieldNames())
-        target = f"{self.path}/batch_id={batch_id}"
+        target = self.folder(batch_id)
         if self.bucket is None:
             out.write.mode("overwrite").parquet(target)
         else:
@@ -156,8 +164,8 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The greatest version (below ``before`` when given); empty when none."""
         current = self._current(before)
-        if current is None:
-            return self.spark.createDataFrame([], self.schema)
+        if current is None:  # the filter tells Spark that there are no rows, so it leaves them out of unions
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{current.folder}")
 
     def write(self, state: DataFrame, version: int | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 from datetime import date
 
 from opslens.plans import daily, overview, overview_sql, tickets
+from opslens.plans.warehouse import TicketWarehouse
 from opslens.sources.store import in_buckets
+from opslens.sources.tables import OpsTables
 from tests.conftest import assert_same, duck_for, sf_dir
 
 
@@ -36,3 +38,21 @@ def test_stored_tables_join_without_a_shuffle(spark, tmp_path):
 def test_server_overview_matches_reference_sql(spark, root, duck, odd_root):
     assert_same(overview.server_overview_job(spark, root), duck, overview_sql.SERVER_OVERVIEW_SQL)
     assert_same(overview.server_overview_job(spark, odd_root), duck_for(odd_root), overview_sql.SERVER_OVERVIEW_SQL)
+
+
+def test_first_sync_picks_tickets_from_their_buckets_without_a_shuffle(spark, tmp_path):
+    export = OpsTables(spark, sf_dir("sf0.001")).ticket_export
+    warehouse = TicketWarehouse(spark, str(tmp_path))
+    for _ in range(2):  # a run that was stopped lands the same version again
+        landed = warehouse._land(export.unionByName(export), 0)
+    picked = warehouse._next_tickets(landed, warehouse.tickets.read(before=0))
+    assert "Exchange" not in picked._jdf.queryExecution().executedPlan().toString()
+    assert picked.count() == tickets.current_tickets(export).count()
+    assert landed.count() == warehouse.lines.read().count() == tickets.land_ticket_exports(export).count()
+
+
+def test_reports_store_only_the_ticket_columns_they_use(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id ticket_id", "'o' owner", "'g' assigned_group", "'c' city", "'description' kind", "'t' text", "current_timestamp() resolved_on")
+    synced = dict.fromkeys(["tickets", "change_links", "feedback", "text_cache"], rows)
+    stored = daily.tables_by_ticket(synced, str(tmp_path), 2)
+    assert stored["scope"].columns == ["ticket_id", "owner", "assigned_group", "resolved_on"]
